@@ -20,7 +20,7 @@ STRICT_DATE_FORMATS = ("dd-MMM-yyyy", "yyyy-MM-dd")
 LENIENT_DATE_FORMATS = ("dd-MMM-yyyy", "yyyy-MM-dd", "yyyy/MM/dd", "yyyyMMdd")
 
 # Source money text: optional sign, digits, at most two decimals.
-MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+MONEY_PATTERN = "^[+-]?[0-9]+([.][0-9]{1,2})?$"
 
 MONEY = "decimal(18,2)"
 
@@ -32,6 +32,43 @@ def normalized(name: str) -> Column:
     return F.when(token, F.lit(None).cast("string")).otherwise(trimmed).alias(name)
 
 
+def quoted(name: str) -> str:
+    """A column name quoted for SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def normalized_sql(name: str) -> str:
+    """SQL text of ``normalized``: one expression string per column.
+
+    Wide tables are normalised with one ``selectExpr`` call instead of building
+    dozens of Column objects per column on the Python side.
+    """
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    longest = max(len(t) for t in NULL_TOKENS)
+    c = quoted(name)
+    return (f"CASE WHEN length(trim({c})) <= {longest} AND upper(trim({c})) IN ({tokens}) "
+            f"THEN CAST(NULL AS STRING) ELSE trim({c}) END AS {c}")
+
+
+def first_present_sql(columns: Iterable[str], candidates: Iterable[str]) -> str:
+    """SQL text of ``coalesce_present``."""
+    present = set(columns)
+    found = [quoted(c) for c in candidates if c in present]
+    if not found:
+        return "CAST(NULL AS STRING)"
+    return found[0] if len(found) == 1 else f"coalesce({', '.join(found)})"
+
+
+def strict_date_sql(text: str) -> str:
+    """SQL text of ``strict_date`` over an expression."""
+    return "coalesce(" + ", ".join(f"try_to_date({text}, '{fmt}')" for fmt in STRICT_DATE_FORMATS) + ")"
+
+
+def strict_money_sql(text: str) -> str:
+    """SQL text of ``strict_money`` over an expression."""
+    return f"CASE WHEN {text} RLIKE '{MONEY_PATTERN}' THEN try_cast({text} AS {MONEY}) END"
+
+
 def coalesce_present(columns: Iterable[str], candidates: Iterable[str]) -> Column:
     """First non-null among the candidates that exist; a null string if none exists."""
     present = set(columns)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import coalesce_present, normalized, strict_date, strict_money
+from carelake.functions.columns import first_present_sql, normalized_sql, quoted, strict_date_sql, strict_money_sql
 from carelake.sources.raw import check_claim_type, line_number_column, source_columns
 
 # Target amount -> source candidates, first non-null wins.
@@ -40,7 +40,7 @@ SILVER_COLUMNS = [
 
 def normalize_strings(df: DataFrame) -> DataFrame:
     """Trim every source column and turn null tokens into null; lineage columns pass."""
-    return df.select([normalized(c) if not c.startswith("_") else F.col(c) for c in df.columns])
+    return df.selectExpr(*[normalized_sql(c) if not c.startswith("_") else quoted(c) for c in df.columns])
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:
@@ -50,68 +50,72 @@ def dedup_exact(df: DataFrame) -> DataFrame:
 
 def row_fingerprint(columns: list[str]) -> Column:
     """SHA-256 of the JSON of the given columns sorted by name, nulls kept."""
-    ordered = F.struct(*[F.col(c) for c in sorted(columns)])
-    return F.sha2(F.to_json(ordered, {"ignoreNullFields": "false"}), 256)
+    fields = ", ".join(quoted(c) for c in sorted(columns))
+    return F.expr(f"sha2(to_json(struct({fields}), map('ignoreNullFields', 'false')), 256)")
 
 
 def derive_line_fields(lines: DataFrame, claim_type: str,
                        money_fields: dict[str, list[str]] | None = None,
                        provider_fields: list[str] | None = None) -> DataFrame:
-    """Identity, dates, amounts, provider, codes, fingerprint and rule failures."""
+    """Identity, dates, amounts, provider, codes, fingerprint and rule failures.
+
+    Built as one SQL projection so that wide tables cost one call to plan.
+    """
     check_claim_type(claim_type)
     money_fields = money_fields or MONEY_FIELDS
     provider_fields = provider_fields or PROVIDER_FIELDS
     cols = lines.columns
     sources = source_columns(lines)
 
-    claim_type_col = F.lit(claim_type.upper())
-    line_text = F.col(line_number_column(claim_type))
-    line_number = line_text.try_cast("int")
-    from_date = strict_date(F.col("CLM_FROM_DT"))
-    thru_date = strict_date(F.col("CLM_THRU_DT"))
-
-    money_raw = {t: coalesce_present(cols, c) for t, c in money_fields.items()}
-    money = {t: strict_money(raw) for t, raw in money_raw.items()}
-
-    present_providers = [c for c in provider_fields if c in cols]
-    provider_id = coalesce_present(cols, present_providers)
-    provider_type = F.coalesce(*[
-        F.when(F.col(c).isNotNull(), F.lit("PRVDR_NUM" if c == FACILITY_FIELD else "NPI"))
-        for c in present_providers
-    ], F.lit(UNKNOWN)) if present_providers else F.lit(UNKNOWN)
-    provider_key = F.when(provider_id.isNotNull(), F.concat_ws(":", provider_type, provider_id)).otherwise(F.lit(UNKNOWN))
-
-    errors = [
-        F.when(F.col("BENE_ID").isNull(), F.lit("missing_beneficiary")),
-        F.when(F.col("CLM_ID").isNull(), F.lit("missing_claim_id")),
-        F.when(line_number.isNull() | (line_number <= 0), F.lit("invalid_line_number")),
-        F.when(from_date.isNull(), F.lit("invalid_from_date")),
-        F.when(thru_date.isNull(), F.lit("invalid_thru_date")),
-        F.when(from_date > thru_date, F.lit("reversed_dates")),
+    ctype = "'" + claim_type.upper() + "'"
+    line_number = f"try_cast({quoted(line_number_column(claim_type))} AS INT)"
+    from_date = strict_date_sql("`CLM_FROM_DT`")
+    thru_date = strict_date_sql("`CLM_THRU_DT`")
+    money_raw = {t: first_present_sql(cols, c) for t, c in money_fields.items()}
+    money = {t: strict_money_sql(raw) for t, raw in money_raw.items()}
+
+    present = [c for c in provider_fields if c in cols]
+    provider_id = first_present_sql(cols, present)
+    if present:
+        kinds = " ".join(f"WHEN {quoted(c)} IS NOT NULL THEN '{'PRVDR_NUM' if c == FACILITY_FIELD else 'NPI'}'"
+                         for c in present)
+        provider_type = f"CASE {kinds} ELSE '{UNKNOWN}' END"
+    else:
+        provider_type = f"'{UNKNOWN}'"
+    provider_key = (f"CASE WHEN {provider_id} IS NOT NULL THEN concat_ws(':', {provider_type}, {provider_id}) "
+                    f"ELSE '{UNKNOWN}' END")
+
+    checks = [
+        ("`BENE_ID` IS NULL", "missing_beneficiary"),
+        ("`CLM_ID` IS NULL", "missing_claim_id"),
+        (f"{line_number} IS NULL OR {line_number} <= 0", "invalid_line_number"),
+        (f"{from_date} IS NULL", "invalid_from_date"),
+        (f"{thru_date} IS NULL", "invalid_thru_date"),
+        (f"{from_date} > {thru_date}", "reversed_dates"),
     ]
-    for target in money_fields:
-        errors.append(F.when(money_raw[target].isNotNull() & money[target].isNull(),
-                             F.lit(f"invalid_{target.lower()}")))
+    checks += [(f"{money_raw[t]} IS NOT NULL AND {money[t]} IS NULL", f"invalid_{t.lower()}") for t in money_fields]
     payment = money["CLAIM_PAYMENT_AMOUNT"]
-    errors.append(F.when(payment.isNull(), F.lit("missing_claim_payment")))
-
-    return lines.select(
-        *[F.col(c) for c in cols],
-        F.concat_ws("-", claim_type_col, F.col("CLM_ID")).alias("CLAIM_KEY"),
-        claim_type_col.alias("CLAIM_TYPE"),
-        F.col("CLM_ID").alias("CLAIM_ID"),
-        line_number.alias("LINE_NUMBER"),
-        from_date.alias("CLAIM_FROM_DATE"),
-        thru_date.alias("CLAIM_THRU_DATE"),
-        *[money[t].alias(t) for t in money_fields],
-        provider_id.alias("PROVIDER_ID"),
-        provider_type.alias("PROVIDER_ID_TYPE"),
-        provider_key.alias("PROVIDER_KEY"),
-        coalesce_present(cols, PROCEDURE_FIELDS).alias("PROCEDURE_CODE"),
-        coalesce_present(cols, DIAGNOSIS_FIELDS).alias("DIAGNOSIS_CODE"),
-        (payment < 0).alias("NEGATIVE_PAYMENT_FLAG"),
-        row_fingerprint(sources).alias("_row_hash"),
-        F.array_compact(F.array(*errors)).alias("_errors"),
+    checks.append((f"{payment} IS NULL", "missing_claim_payment"))
+    errors = ", ".join(f"CASE WHEN {cond} THEN '{code}' END" for cond, code in checks)
+    fields = ", ".join(quoted(c) for c in sorted(sources))
+
+    return lines.selectExpr(
+        "*",
+        f"concat_ws('-', {ctype}, `CLM_ID`) AS CLAIM_KEY",
+        f"{ctype} AS CLAIM_TYPE",
+        "`CLM_ID` AS CLAIM_ID",
+        f"{line_number} AS LINE_NUMBER",
+        f"{from_date} AS CLAIM_FROM_DATE",
+        f"{thru_date} AS CLAIM_THRU_DATE",
+        *[f"{money[t]} AS {t}" for t in money_fields],
+        f"{provider_id} AS PROVIDER_ID",
+        f"{provider_type} AS PROVIDER_ID_TYPE",
+        f"{provider_key} AS PROVIDER_KEY",
+        f"{first_present_sql(cols, PROCEDURE_FIELDS)} AS PROCEDURE_CODE",
+        f"{first_present_sql(cols, DIAGNOSIS_FIELDS)} AS DIAGNOSIS_CODE",
+        f"{payment} < 0 AS NEGATIVE_PAYMENT_FLAG",
+        f"sha2(to_json(struct({fields}), map('ignoreNullFields', 'false')), 256) AS _row_hash",
+        f"array_compact(array({errors})) AS _errors",
     )
 
 

@@ -7,12 +7,10 @@ This path keeps file order. A row's position comes from the Parquet row index
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import coalesce_present, lenient_date, lenient_money, normalized
+from carelake.functions.columns import coalesce_present, lenient_date, lenient_money, normalized_sql, quoted
 from carelake.sources.raw import CLAIM_TYPES, source_columns
 
 OPERATIONS_PROVENANCE = "DERIVED"
@@ -58,7 +56,7 @@ def with_position(df: DataFrame, files: list[str] | None = None) -> DataFrame:
 
 def normalize_all(df: DataFrame) -> DataFrame:
     """Trim and null-token handling on source columns, lineage columns untouched."""
-    return df.select([normalized(c) if not c.startswith("_") else F.col(c) for c in df.columns])
+    return df.selectExpr(*[normalized_sql(c) if not c.startswith("_") else quoted(c) for c in df.columns])
 
 
 def first_kept_lines(raw: DataFrame, dataset: str) -> DataFrame:
@@ -309,8 +307,8 @@ def cleaning_audit(raw: DataFrame, dataset: str) -> DataFrame:
     """Rows before and after exact deduplication, missing cells and ids, for one raw table."""
     norm = normalize_all(raw)
     cols = source_columns(norm)
-    missing = reduce(lambda a, b: a + b, [F.when(F.col(c).isNull(), 1).otherwise(0) for c in cols])
-    before = norm.agg(F.count(F.lit(1)).alias("raw_rows"), F.sum(missing).cast("long").alias("missing_cells"))
+    missing = " + ".join(f"CASE WHEN {quoted(c)} IS NULL THEN 1 ELSE 0 END" for c in cols)
+    before = norm.agg(F.count(F.lit(1)).alias("raw_rows"), F.expr(f"sum({missing})").cast("long").alias("missing_cells"))
     deduped = norm.select(*cols).dropDuplicates()
     after = deduped.agg(
         F.count(F.lit(1)).alias("clean_rows"),
