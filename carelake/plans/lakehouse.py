@@ -102,7 +102,8 @@ def quality_counts(raw_counts: DataFrame, lines: DataFrame) -> DataFrame:
         F.count_if(F.col("NEGATIVE_PAYMENT_FLAG")).alias("negative_payment_lines"),
         F.count_if(F.col("PROVIDER_ID").isNull()).alias("missing_provider_lines"),
     )
-    key_stats = (gold.line_key_groups(lines).filter(F.col("lines") > 1)
+    key_stats = (lines.groupBy("CLAIM_TYPE", "CLAIM_KEY", "LINE_NUMBER").agg(F.count(F.lit(1)).alias("n"))
+                 .filter(F.col("n") > 1)
                  .groupBy(F.lower("CLAIM_TYPE").alias("source")).agg(F.count(F.lit(1)).alias("conflicting_line_keys")))
     header_stats = (gold.conflict_screen(lines).filter("header_conflict")
                     .groupBy(F.lower("CLAIM_TYPE").alias("source"))

@@ -195,3 +195,39 @@ def cleaning_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns per table and recommended action."""
     return prof.cleaning_plan_summary(cleaning_plan_frame(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+def _profile_dataset_part(dataset: str, table: str) -> str:
+    return f"""
+    SELECT '{dataset}' AS dataset,
+           (SELECT count(*) FROM {table}) AS total_rows,
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+           (SELECT count(*) FROM information_schema.columns WHERE table_name = '{table}') AS column_count,
+           EXISTS (SELECT 1 FROM information_schema.columns
+                   WHERE table_name = '{table}' AND column_name = 'BENE_ID') AS bene_id_present,
+           EXISTS (SELECT 1 FROM information_schema.columns
+                   WHERE table_name = '{table}' AND column_name = 'CLM_ID') AS clm_id_present"""
+
+
+PROFILE_DATASET_SQL = "WITH t AS (" + " UNION ALL ".join(
+    _profile_dataset_part(d, t) for d, t in [("carrier", "carrier_lines"), ("inpatient", "inpatient_lines"),
+                                             ("outpatient", "outpatient_lines"),
+                                             (ENROLMENT_DATASET, ENROLMENT_TABLE)]) + """)
+SELECT dataset, total_rows, CAST(column_count AS INTEGER) AS column_count,
+       total_rows - distinct_rows AS duplicate_rows,
+       CAST(CAST(((total_rows - distinct_rows) * 20000 + total_rows) // (2 * total_rows) AS DECIMAL(18, 0)) / 100
+            AS DECIMAL(5, 2)) AS duplicate_percentage,
+       bene_id_present, clm_id_present
+FROM t"""
+
+ENROLMENT_KEYS_SQL = """
+SELECT DISTINCT member AS BENE_ID, enrolment_year AS BENEFICIARY_YEAR
+FROM (
+    SELECT CASE WHEN length(trim(BENE_ID)) <= 4 AND upper(trim(BENE_ID)) IN ('', 'NULL', 'NA', 'N/A', 'NONE')
+                THEN NULL ELSE trim(BENE_ID) END AS member,
+           CAST(NULLIF(regexp_extract(_source_file, '([0-9]{4})', 1), '') AS INTEGER) AS enrolment_year
+    FROM beneficiary_years
+)
+WHERE member IS NOT NULL AND enrolment_year IS NOT NULL"""
