@@ -47,8 +47,9 @@ class Warehouse:
             latest[row["table_name"]] = row["location"]
         return latest
 
-    def read(self, table: str) -> DataFrame | None:
-        location = self.current().get(table)
+    def read(self, table: str, current: dict[str, str] | None = None) -> DataFrame | None:
+        """The committed content of a table (``current`` is a snapshot of the log, read if absent)."""
+        location = (current if current is not None else self.current()).get(table)
         return self.spark.read.parquet(location) if location else None
 
     def stage(self, table: str, df: DataFrame) -> str:
@@ -84,8 +85,9 @@ def load_staging(wh: Warehouse, ops: DataFrame, loaded_at: dt.datetime | None =
 
 def load_dimensions(wh: Warehouse, staging: DataFrame) -> dict[str, DataFrame]:
     """Insert-only load of the seven dimensions, committed together."""
-    existing = {t: wh.read(t) for t in ("Date", "Beneficiary", "Plan", "Provider", "DenialReason", "ClaimStatus",
-                                        "Policy")}
+    snapshot = wh.current()
+    existing = {t: wh.read(t, snapshot) for t in ("Date", "Beneficiary", "Plan", "Provider", "DenialReason",
+                                                  "ClaimStatus", "Policy")}
     built = {"Date": star.date_dimension(staging, existing["Date"])}
     for name in star.INSERT_DIMENSIONS:
         built[name] = star.insert_dimension(staging, existing[name], name)
@@ -112,8 +114,10 @@ def load_fact(wh: Warehouse, staging: DataFrame, dims: dict[str, DataFrame]) ->
 
 
 def star_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    tables = {t: wh.read(t) for t in star.STAR_TABLES}
-    missing = [t for t, df in tables.items() if df is None]
+    """All committed star tables (and staging), from one read of the commit log."""
+    snapshot = wh.current()
+    tables = {t: wh.read(t, snapshot) for t in (*star.STAR_TABLES, "staging")}
+    missing = [t for t, df in tables.items() if df is None and t != "staging"]
     if missing:
         raise star.LoadError("warehouse lacks " + ", ".join(missing))
     return tables
@@ -122,7 +126,7 @@ def star_tables(wh: Warehouse) -> dict[str, DataFrame]:
 def assert_star(wh: Warehouse, gold_fact: DataFrame | None = None) -> None:
     """Raise on any reconciliation, referential or constraint violation."""
     tables = star_tables(wh)
-    staging = wh.read("staging")
+    staging = tables["staging"]
     problems = star.reconcile_fact(staging, tables["Claim"]).limit(5).collect()
     if problems:
         raise star.LoadError(f"fact does not reconcile with staging: {problems}")
@@ -150,8 +154,8 @@ def load_warehouse(spark: SparkSession, ops: DataFrame, root: str, gold_fact: Da
 def star_row_counts(wh: Warehouse) -> DataFrame:
     """Rows of every star table."""
     tables = star_tables(wh)
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-             for name, df in tables.items()]
+    parts = [tables[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+             for name in star.STAR_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

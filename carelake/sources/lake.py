@@ -63,15 +63,17 @@ class RunTable:
         self.spark = spark
         self.path = path
         self._seq = None
+        self._rows: list | None = None
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
     def rows(self) -> list:
-        """All events in order (the table holds a handful of rows per run)."""
-        if not self.exists():
-            return []
-        return sorted(self.spark.read.parquet(self.path).collect(), key=lambda r: r["seq"])
+        """All events in order (a handful of rows per run), read once; own appends are added."""
+        if self._rows is None:
+            self._rows = (sorted((r.asDict() for r in self.spark.read.parquet(self.path).collect()),
+                                 key=lambda r: r["seq"]) if self.exists() else [])
+        return self._rows
 
     def append(self, run_id: str, event: str, source: str | None = None, digest: str | None = None,
                location: str | None = None, detail: str | None = None) -> None:
@@ -82,6 +84,7 @@ class RunTable:
         row = [(run_id, event, source, digest, location, detail, now, self._seq)]
         self._seq += 1
         self.spark.createDataFrame(row, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        self.rows().append(dict(zip(RUN_SCHEMA.fieldNames(), row[0])))
 
     @staticmethod
     def new_run_id() -> str:

@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.operators import star
 from carelake.operators.adjudication import OPERATIONS_COLUMNS
@@ -45,8 +46,8 @@ def test_second_load_keeps_surrogates(spark, scratch):
     counts2 = {r.table_name: r.rows for r in wh_plan.star_row_counts(wh).collect()}
     assert counts1 == counts2
     more = ops_rows(spark, [f"K{i}" for i in range(5)])
-    more = more.unionByName(ops_rows(spark, ["X"]).withColumn("BENE_ID", more.BENE_ID.substr(1, 0) + "M9")
-                            .withColumn("POLICY_ID", more.POLICY_ID.substr(1, 0) + "POL-M9"))
+    more = more.unionByName(ops_rows(spark, ["X"]).withColumn("BENE_ID", F.lit("M9"))
+                            .withColumn("POLICY_ID", F.lit("POL-M9")))
     wh_plan.load_warehouse(spark, more, root)
     second = {r.BeneID: r.BeneficiaryKey for r in wh.read("Beneficiary").collect()}
     assert all(second[m] == k for m, k in first.items())
