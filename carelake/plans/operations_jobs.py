@@ -197,7 +197,7 @@ def cleaning_plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.cleaning_plan_summary(cleaning_plan_frame(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- independent DuckDB SQL stating the same results, for tests
 
 def _profile_dataset_part(dataset: str, table: str) -> str:
     return f"""
