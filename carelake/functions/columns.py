@@ -37,6 +37,24 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spread_small_input(df):
+    """Spread an input with fewer splits than cores over the cores.
+
+    A small delivery stored as one Parquet row group is a single split, so the
+    wide per-row work after it would run in one task. Such inputs are hash
+    partitioned (by a hash of the whole row, deterministic on retries) into
+    as many partitions as there are cores; inputs that already have at least
+    that many splits, as every large delivery does, pass unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if target <= 1 or df.rdd.getNumPartitions() >= target:
+        return df
+    row_hash = F.expr("xxhash64(" + ", ".join(quoted(c) for c in df.columns) + ")")
+    return df.repartition(target, row_hash)
+
+
 def normalized_sql(name: str) -> str:
     """SQL text of ``normalized``: one expression string per column.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import first_present_sql, normalized_sql, quoted, strict_date_sql, strict_money_sql
+from carelake.functions.columns import first_present_sql, normalized_sql, quoted, spread_small_input, strict_date_sql, strict_money_sql
 from carelake.sources.raw import check_claim_type, line_number_column, source_columns
 
 # Target amount -> source candidates, first non-null wins.
@@ -40,7 +40,8 @@ SILVER_COLUMNS = [
 
 def normalize_strings(df: DataFrame) -> DataFrame:
     """Trim every source column and turn null tokens into null; lineage columns pass."""
-    return df.selectExpr(*[normalized_sql(c) if not c.startswith("_") else quoted(c) for c in df.columns])
+    spread = spread_small_input(df)
+    return spread.selectExpr(*[normalized_sql(c) if not c.startswith("_") else quoted(c) for c in spread.columns])
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import coalesce_present, lenient_date, lenient_money, normalized_sql, quoted
+from carelake.functions.columns import coalesce_present, lenient_date, lenient_money, normalized_sql, quoted, spread_small_input
 from carelake.sources.raw import CLAIM_TYPES, source_columns
 
 OPERATIONS_PROVENANCE = "DERIVED"
@@ -56,7 +56,8 @@ def with_position(df: DataFrame, files: list[str] | None = None) -> DataFrame:
 
 def normalize_all(df: DataFrame) -> DataFrame:
     """Trim and null-token handling on source columns, lineage columns untouched."""
-    return df.selectExpr(*[normalized_sql(c) if not c.startswith("_") else quoted(c) for c in df.columns])
+    spread = spread_small_input(df)
+    return spread.selectExpr(*[normalized_sql(c) if not c.startswith("_") else quoted(c) for c in spread.columns])
 
 
 def first_kept_lines(raw: DataFrame, dataset: str) -> DataFrame:
