@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,7 +43,8 @@ def spread_small_input(df):
 
     A small delivery stored as one Parquet row group is a single split, so the
     wide per-row work after it would run in one task. Such inputs are hash
-    partitioned (by a hash of the whole row, deterministic on retries) into
+    partitioned (by the file row index, or a hash of the whole row when the
+    source has no row index; both deterministic on retries) into
     as many partitions as there are cores; inputs that already have at least
     that many splits, as every large delivery does, pass unchanged.
     """
@@ -51,8 +53,11 @@ def spread_small_input(df):
     target = df.sparkSession.sparkContext.defaultParallelism
     if target <= 1 or df.rdd.getNumPartitions() >= target:
         return df
-    row_hash = F.expr("xxhash64(" + ", ".join(quoted(c) for c in df.columns) + ")")
-    return df.repartition(target, row_hash)
+    try:
+        return df.repartition(target, F.col("_metadata.row_index"))
+    except AnalysisException:
+        row_hash = F.expr("xxhash64(" + ", ".join(quoted(c) for c in df.columns) + ")")
+        return df.repartition(target, row_hash)
 
 
 def normalized_sql(name: str) -> str:
