@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,6 +165,9 @@ def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, gold.dim_provider(all_silver(spark, data_dir)), "dim_provider")
 
 
+CLAIM_TYPE_TOTALS_SQL = (Path(__file__).with_name("claim_type_totals.sql")).read_text()
+
+
 def claim_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims, lines and payment per claim type."""
     return gold.claim_type_totals(gold.claim_headers(all_silver(spark, data_dir)))

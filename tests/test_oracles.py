@@ -37,3 +37,12 @@ def test_enrolment_keys_match_sql(spark, data_root, folder):
     got = rows_of(operations_jobs.beneficiary_history(spark, path))
     expected = sorted(tuple(r) for r in duck(path).execute(operations_jobs.ENROLMENT_KEYS_SQL).fetchall())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_claim_type_totals_match_sql(spark, data_root, folder):
+    from carelake.plans import lakehouse
+    path = os.path.join(data_root, folder)
+    got = [tuple(r) for r in lakehouse.claim_type_totals(spark, path).collect()]
+    expected = [tuple(r) for r in duck(path).execute(lakehouse.CLAIM_TYPE_TOTALS_SQL).fetchall()]
+    assert got == expected
