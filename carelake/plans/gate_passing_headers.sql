@@ -1,4 +1,5 @@
--- Claims, lines and payment per claim type over gate-passing lines, stated independently in DuckDB SQL.
+-- Claim headers over gate-passing lines, stated independently in DuckDB SQL (a WITH chain ending in
+-- `headers`); the queries below add their final SELECT.
 -- Views: carrier_lines, inpatient_lines, outpatient_lines (raw text tables).
 WITH
 carrier_norm AS (
@@ -80,11 +81,7 @@ passing AS (
       AND NOT EXISTS (SELECT 1 FROM conflicts c WHERE c.claim_key = f.claim_key)
 ),
 headers AS (
-    SELECT claim_type, claim_key, max(pay) AS payment, count(*) AS line_count FROM passing
+    SELECT claim_type, claim_key, min(from_date) AS from_date, max(pay) AS payment, count(*) AS line_count
+    FROM passing
     GROUP BY claim_type, claim_key
 )
-SELECT claim_type AS CLAIM_TYPE, count(*) AS CLAIM_COUNT, sum(line_count) AS LINE_COUNT,
-       CAST(sum(payment) AS DECIMAL(38, 2)) AS CLAIM_PAYMENT_AMOUNT
-FROM headers
-GROUP BY claim_type
-ORDER BY claim_type

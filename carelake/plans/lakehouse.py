@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.columns import mean_to_cents
 from carelake.operators import gold
 from carelake.operators.cleaning import clean_claim_lines as clean_lines
 from carelake.operators.cleaning import silver_view
@@ -165,7 +166,32 @@ def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, gold.dim_provider(all_silver(spark, data_dir)), "dim_provider")
 
 
-CLAIM_TYPE_TOTALS_SQL = (Path(__file__).with_name("claim_type_totals.sql")).read_text()
+GATE_PASSING_HEADERS_SQL = Path(__file__).with_name("gate_passing_headers.sql").read_text()
+
+# Claims, lines and payment per claim type.
+CLAIM_TYPE_TOTALS_SQL = GATE_PASSING_HEADERS_SQL + """
+SELECT claim_type AS CLAIM_TYPE, count(*) AS CLAIM_COUNT, sum(line_count) AS LINE_COUNT,
+       CAST(sum(payment) AS DECIMAL(38, 2)) AS CLAIM_PAYMENT_AMOUNT
+FROM headers
+GROUP BY claim_type
+ORDER BY claim_type
+"""
+
+# Average payment per claim by service month and claim type, rounded half-up on integer cents.
+MONTHLY_AVERAGE_PAYMENT_SQL = GATE_PASSING_HEADERS_SQL + """
+, monthly AS (
+    SELECT strftime(from_date, '%Y-%m') AS claim_month, claim_type, count(*) AS n, sum(payment) AS total
+    FROM headers
+    GROUP BY 1, 2
+)
+SELECT claim_month AS CLAIM_MONTH, claim_type AS CLAIM_TYPE, n AS CLAIM_COUNT,
+       CAST(total AS DECIMAL(38, 2)) AS CLAIM_PAYMENT_AMOUNT,
+       CAST(sign(CAST(total * 100 AS HUGEINT))
+            * ((2 * abs(CAST(total * 100 AS HUGEINT)) + n) // (2 * n)) AS DECIMAL(36, 0))
+       * CAST(0.01 AS DECIMAL(3, 2)) AS AVERAGE_PAYMENT
+FROM monthly
+ORDER BY claim_month, claim_type
+"""
 
 
 def claim_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,10 +201,9 @@ def claim_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_payment(monthly: DataFrame) -> DataFrame:
     """Average payment per claim by month and type, from ``monthly_claims`` rows."""
-    avg = F.try_divide(F.col("CLAIM_PAYMENT_AMOUNT"), F.col("CLAIM_COUNT").cast("decimal(20,0)"))
     return (monthly.select(
         "CLAIM_MONTH", "CLAIM_TYPE", "CLAIM_COUNT", "CLAIM_PAYMENT_AMOUNT",
-        F.when(F.col("CLAIM_COUNT") > 0, F.round(avg, 2)).cast("decimal(38,2)").alias("AVERAGE_PAYMENT"))
+        mean_to_cents(F.col("CLAIM_PAYMENT_AMOUNT"), F.col("CLAIM_COUNT")).alias("AVERAGE_PAYMENT"))
         .orderBy("CLAIM_MONTH", "CLAIM_TYPE"))
 
 
@@ -233,10 +258,8 @@ def measures_by_slice(headers: DataFrame, dates: DataFrame, providers: DataFrame
     out = joined.groupBy(F.col(slice_name).cast("string").alias("slice_value")).agg(
         F.sum("claims").alias("claims"), F.sum("payment").cast("decimal(38,2)").alias("payment"),
         F.sum("lines").alias("lines"))
-    avg = F.try_divide(F.col("payment"), F.col("claims").cast("decimal(20,0)"))
     return out.select("slice_value", "claims", "payment",
-                      F.when(F.col("claims") > 0, F.round(avg, 2)).cast("decimal(38,2)").alias("average_payment"),
-                      "lines")
+                      mean_to_cents(F.col("payment"), F.col("claims")).alias("average_payment"), "lines")
 
 
 def claim_measures(spark: SparkSession, data_dir: str, slice_name: str = "YEAR_MONTH") -> DataFrame:

@@ -46,3 +46,12 @@ def test_claim_type_totals_match_sql(spark, data_root, folder):
     got = [tuple(r) for r in lakehouse.claim_type_totals(spark, path).collect()]
     expected = [tuple(r) for r in duck(path).execute(lakehouse.CLAIM_TYPE_TOTALS_SQL).fetchall()]
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_monthly_average_payment_matches_sql(spark, data_root, folder):
+    from carelake.plans import lakehouse
+    path = os.path.join(data_root, folder)
+    got = [tuple(r) for r in lakehouse.monthly_average_payment(spark, path).collect()]
+    expected = [tuple(r) for r in duck(path).execute(lakehouse.MONTHLY_AVERAGE_PAYMENT_SQL).fetchall()]
+    assert got == expected
