@@ -177,6 +177,38 @@ GROUP BY claim_type
 ORDER BY claim_type
 """
 
+# Per-source gate counts: raw, clean and duplicate lines, reject-set sizes, warning lines.
+QUALITY_SUMMARY_SQL = GATE_PASSING_HEADERS_SQL + """
+, raw AS (
+    SELECT 'carrier' AS source, (SELECT count(*) FROM carrier_lines) AS raw_lines
+    UNION ALL SELECT 'inpatient', (SELECT count(*) FROM inpatient_lines)
+    UNION ALL SELECT 'outpatient', (SELECT count(*) FROM outpatient_lines)
+), per_line AS (
+    SELECT lower(claim_type) AS source, count(*) AS clean_lines,
+           count(*) FILTER (WHERE has_error) AS invalid_rows,
+           count(*) FILTER (WHERE pay < 0) AS negative_payment_lines,
+           count(*) FILTER (WHERE provider_id IS NULL) AS missing_provider_lines
+    FROM flagged GROUP BY 1
+), per_key AS (
+    SELECT source, count(*) AS conflicting_line_keys FROM (
+        SELECT lower(claim_type) AS source FROM flagged GROUP BY claim_type, claim_key, line_number
+        HAVING count(*) > 1) GROUP BY source
+), per_claim AS (
+    SELECT source, count(*) AS conflicting_claim_headers FROM (
+        SELECT lower(claim_type) AS source FROM flagged GROUP BY claim_type, claim_key
+        HAVING count(DISTINCT BENE_ID) > 1 OR count(DISTINCT from_date) > 1 OR count(DISTINCT thru_date) > 1
+            OR count(DISTINCT pay) > 1 OR count(DISTINCT charge) > 1) GROUP BY source
+)
+SELECT r.source, r.raw_lines, coalesce(l.clean_lines, 0) AS clean_lines,
+       r.raw_lines - coalesce(l.clean_lines, 0) AS duplicate_lines, coalesce(l.invalid_rows, 0) AS invalid_rows,
+       coalesce(k.conflicting_line_keys, 0) AS conflicting_line_keys,
+       coalesce(c.conflicting_claim_headers, 0) AS conflicting_claim_headers,
+       coalesce(l.negative_payment_lines, 0) AS negative_payment_lines,
+       coalesce(l.missing_provider_lines, 0) AS missing_provider_lines
+FROM raw r LEFT JOIN per_line l USING (source) LEFT JOIN per_key k USING (source) LEFT JOIN per_claim c USING (source)
+ORDER BY r.source
+"""
+
 # Average payment per claim by service month and claim type, rounded half-up on integer cents.
 MONTHLY_AVERAGE_PAYMENT_SQL = GATE_PASSING_HEADERS_SQL + """
 , monthly AS (

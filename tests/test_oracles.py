@@ -55,3 +55,12 @@ def test_monthly_average_payment_matches_sql(spark, data_root, folder):
     got = [tuple(r) for r in lakehouse.monthly_average_payment(spark, path).collect()]
     expected = [tuple(r) for r in duck(path).execute(lakehouse.MONTHLY_AVERAGE_PAYMENT_SQL).fetchall()]
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quality_summary_matches_sql(spark, data_root, folder):
+    from carelake.plans import lakehouse
+    path = os.path.join(data_root, folder)
+    got = sorted(tuple(r) for r in lakehouse.quality_summary(spark, path).collect())
+    expected = sorted(tuple(r) for r in duck(path).execute(lakehouse.QUALITY_SUMMARY_SQL).fetchall())
+    assert got == expected
