@@ -21,15 +21,23 @@ raw_lines AS (
     SELECT 'CARRIER' AS claim_type, BENE_ID, CLM_ID, CLM_FROM_DT, CLM_THRU_DT, LINE_NUM AS line_text,
            CLM_PMT_AMT AS pay_t, NCH_CARR_CLM_SBMTD_CHRG_AMT AS charge_t, LINE_SBMTD_CHRG_AMT AS line_charge_t,
            LINE_ALOWD_CHRG_AMT AS allowed_t, LINE_NCH_PMT_AMT AS line_pay_t,
-           coalesce(ORG_NPI_NUM, PRF_PHYSN_NPI) AS provider_id
+           coalesce(ORG_NPI_NUM, PRF_PHYSN_NPI) AS provider_id,
+           CASE WHEN coalesce(ORG_NPI_NUM, PRF_PHYSN_NPI) IS NOT NULL THEN 'NPI' ELSE 'UNKNOWN' END AS provider_type,
+           HCPCS_CD AS procedure_code, coalesce(PRNCPAL_DGNS_CD, ICD_DGNS_CD1, LINE_ICD_DGNS_CD) AS diagnosis_code
     FROM carrier_norm
     UNION ALL
     SELECT 'INPATIENT', BENE_ID, CLM_ID, CLM_FROM_DT, CLM_THRU_DT, CLM_LINE_NUM, CLM_PMT_AMT, CLM_TOT_CHRG_AMT,
-           REV_CNTR_TOT_CHRG_AMT, NULL, NULL, coalesce(PRVDR_NUM, ORG_NPI_NUM, AT_PHYSN_NPI)
+           REV_CNTR_TOT_CHRG_AMT, NULL, NULL, coalesce(PRVDR_NUM, ORG_NPI_NUM, AT_PHYSN_NPI),
+           CASE WHEN PRVDR_NUM IS NOT NULL THEN 'PRVDR_NUM' WHEN coalesce(ORG_NPI_NUM, AT_PHYSN_NPI) IS NOT NULL
+                THEN 'NPI' ELSE 'UNKNOWN' END,
+           coalesce(HCPCS_CD, ICD_PRCDR_CD1), coalesce(PRNCPAL_DGNS_CD, ICD_DGNS_CD1)
     FROM inpatient_norm
     UNION ALL
     SELECT 'OUTPATIENT', BENE_ID, CLM_ID, CLM_FROM_DT, CLM_THRU_DT, CLM_LINE_NUM, CLM_PMT_AMT, CLM_TOT_CHRG_AMT,
-           REV_CNTR_TOT_CHRG_AMT, NULL, REV_CNTR_PMT_AMT_AMT, coalesce(PRVDR_NUM, ORG_NPI_NUM, AT_PHYSN_NPI)
+           REV_CNTR_TOT_CHRG_AMT, NULL, REV_CNTR_PMT_AMT_AMT, coalesce(PRVDR_NUM, ORG_NPI_NUM, AT_PHYSN_NPI),
+           CASE WHEN PRVDR_NUM IS NOT NULL THEN 'PRVDR_NUM' WHEN coalesce(ORG_NPI_NUM, AT_PHYSN_NPI) IS NOT NULL
+                THEN 'NPI' ELSE 'UNKNOWN' END,
+           coalesce(HCPCS_CD, ICD_PRCDR_CD1), coalesce(PRNCPAL_DGNS_CD, ICD_DGNS_CD1, LINE_ICD_DGNS_CD)
     FROM outpatient_norm
 ),
 typed AS (
@@ -47,7 +55,9 @@ typed AS (
                                        || lower(substr(CLM_THRU_DT, 5, 2)) || substr(CLM_THRU_DT, 7), '%d-%b-%Y') AS DATE)
                 WHEN regexp_full_match(CLM_THRU_DT, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(CLM_THRU_DT AS DATE)
            END AS thru_date,
-           pay_t, charge_t, line_charge_t, allowed_t, line_pay_t, provider_id
+           pay_t, charge_t, line_charge_t, allowed_t, line_pay_t, provider_id, provider_type,
+           CASE WHEN provider_id IS NULL THEN 'UNKNOWN' ELSE provider_type || ':' || provider_id END AS provider_key,
+           procedure_code, diagnosis_code
     FROM raw_lines
 ),
 money AS (

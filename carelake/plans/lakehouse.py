@@ -177,6 +177,33 @@ GROUP BY claim_type
 ORDER BY claim_type
 """
 
+# Gold fact rows: one per claim over gate-passing lines; primary fields from the lowest line, nulls kept.
+CLAIM_HEADERS_SQL = GATE_PASSING_HEADERS_SQL + """
+, first_lines AS (
+    SELECT claim_key, provider_key, provider_id, procedure_code, diagnosis_code FROM (
+        SELECT *, row_number() OVER (PARTITION BY claim_key ORDER BY line_number) AS r FROM passing) WHERE r = 1
+), facts AS (
+    SELECT claim_key, any_value(claim_type) AS claim_type, any_value(CLM_ID) AS claim_id, min(BENE_ID) AS bene_id,
+           min(from_date) AS from_date, max(thru_date) AS thru_date, max(pay) AS payment, max(charge) AS charge,
+           count(*) AS line_count, count(DISTINCT provider_key) AS providers,
+           count(DISTINCT procedure_code) AS procedures, sum(line_charge) AS line_charge, sum(allowed) AS allowed,
+           sum(line_pay) AS line_pay
+    FROM passing GROUP BY claim_key
+)
+SELECT f.claim_key AS CLAIM_KEY, f.claim_type AS CLAIM_TYPE, f.claim_id AS CLAIM_ID, f.bene_id AS BENE_ID,
+       f.from_date AS CLAIM_FROM_DATE, f.thru_date AS CLAIM_THRU_DATE, f.payment AS CLAIM_PAYMENT_AMOUNT,
+       f.charge AS CLAIM_TOTAL_CHARGE_AMOUNT, f.line_count AS LINE_COUNT, f.providers AS UNIQUE_PROVIDER_COUNT,
+       f.procedures AS UNIQUE_PROCEDURE_COUNT, CAST(f.line_charge AS DECIMAL(28, 2)) AS LINE_SUBMITTED_CHARGE_AMOUNT,
+       CAST(f.allowed AS DECIMAL(28, 2)) AS LINE_ALLOWED_AMOUNT, CAST(f.line_pay AS DECIMAL(28, 2)) AS LINE_PAYMENT_AMOUNT,
+       l.provider_key AS PRIMARY_PROVIDER_KEY, l.provider_id AS PRIMARY_PROVIDER_ID,
+       l.procedure_code AS PRIMARY_PROCEDURE_CODE, l.diagnosis_code AS PRIMARY_DIAGNOSIS_CODE,
+       CAST(year(f.from_date) AS INTEGER) AS CLAIM_YEAR, strftime(f.from_date, '%Y-%m') AS CLAIM_MONTH,
+       CAST(date_diff('day', f.from_date, f.thru_date) + 1 AS INTEGER) AS SERVICE_DAYS,
+       CAST(strftime(f.from_date, '%Y%m%d') AS INTEGER) AS DATE_KEY,
+       'DERIVED_FROM_SOURCE_SYNTHETIC_CMS' AS DATA_PROVENANCE
+FROM facts f JOIN first_lines l USING (claim_key)
+"""
+
 # Per-source gate counts: raw, clean and duplicate lines, reject-set sizes, warning lines.
 QUALITY_SUMMARY_SQL = GATE_PASSING_HEADERS_SQL + """
 , raw AS (

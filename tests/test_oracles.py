@@ -64,3 +64,14 @@ def test_quality_summary_matches_sql(spark, data_root, folder):
     got = sorted(tuple(r) for r in lakehouse.quality_summary(spark, path).collect())
     expected = sorted(tuple(r) for r in duck(path).execute(lakehouse.QUALITY_SUMMARY_SQL).fetchall())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_claim_headers_match_sql(spark, data_root, folder):
+    from carelake.operators.gold import claim_headers
+    from carelake.plans import lakehouse
+    path = os.path.join(data_root, folder)
+    got = sorted(tuple(r) for r in claim_headers(lakehouse.all_silver(spark, path)).collect())
+    expected = sorted(tuple(r) for r in duck(path).execute(lakehouse.CLAIM_HEADERS_SQL).fetchall())
+    assert len(got) == len(expected)
+    assert got == expected
