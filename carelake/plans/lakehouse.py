@@ -204,6 +204,22 @@ SELECT f.claim_key AS CLAIM_KEY, f.claim_type AS CLAIM_TYPE, f.claim_id AS CLAIM
 FROM facts f JOIN first_lines l USING (claim_key)
 """
 
+# Gold provider dimension: distinct typed providers of all gate-passing lines.
+DIM_PROVIDER_SQL = GATE_PASSING_HEADERS_SQL + """
+SELECT DISTINCT provider_key AS PROVIDER_KEY, provider_id AS PROVIDER_ID, provider_type AS PROVIDER_ID_TYPE
+FROM passing
+"""
+
+# Gold calendar: every day from the earliest claim start to the latest claim end.
+DIM_DATE_SQL = GATE_PASSING_HEADERS_SQL + """
+, bounds AS (SELECT min(from_date) AS lo, max(thru_date) AS hi FROM passing)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS DATE_KEY, CAST(d AS DATE) AS FULL_DATE,
+       CAST(year(d) AS INTEGER) AS CALENDAR_YEAR, CAST(month(d) AS INTEGER) AS CALENDAR_MONTH,
+       strftime(d, '%Y-%m') AS YEAR_MONTH
+FROM bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(d)
+WHERE lo IS NOT NULL
+"""
+
 # Per-source gate counts: raw, clean and duplicate lines, reject-set sizes, warning lines.
 QUALITY_SUMMARY_SQL = GATE_PASSING_HEADERS_SQL + """
 , raw AS (

@@ -75,3 +75,16 @@ def test_claim_headers_match_sql(spark, data_root, folder):
     expected = sorted(tuple(r) for r in duck(path).execute(lakehouse.CLAIM_HEADERS_SQL).fetchall())
     assert len(got) == len(expected)
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["dim_provider", "dim_date"])
+def test_gold_dimensions_match_sql(spark, data_root, name):
+    from carelake.operators import gold
+    from carelake.plans import lakehouse
+    path = os.path.join(data_root, "odd")
+    lines = lakehouse.all_silver(spark, path)
+    frame = gold.dim_provider(lines) if name == "dim_provider" else gold.dim_date(gold.claim_headers(lines))
+    sql = lakehouse.DIM_PROVIDER_SQL if name == "dim_provider" else lakehouse.DIM_DATE_SQL
+    got = sorted(tuple(r) for r in frame.collect())
+    expected = sorted(tuple(r) for r in duck(path).execute(sql).fetchall())
+    assert got == expected
