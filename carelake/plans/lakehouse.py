@@ -220,6 +220,28 @@ FROM bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTER
 WHERE lo IS NOT NULL
 """
 
+# Gold summaries over the fact rows above.
+MONTHLY_CLAIMS_SQL = "WITH fact AS (" + CLAIM_HEADERS_SQL + """)
+SELECT CLAIM_MONTH, CLAIM_TYPE, count(*) AS CLAIM_COUNT, sum(LINE_COUNT) AS LINE_COUNT,
+       CAST(sum(CLAIM_PAYMENT_AMOUNT) AS DECIMAL(38, 2)) AS CLAIM_PAYMENT_AMOUNT,
+       CAST(sum(CLAIM_TOTAL_CHARGE_AMOUNT) AS DECIMAL(38, 2)) AS CLAIM_TOTAL_CHARGE_AMOUNT
+FROM fact GROUP BY CLAIM_MONTH, CLAIM_TYPE
+"""
+
+PROVIDER_CLAIMS_SQL = "WITH fact AS (" + CLAIM_HEADERS_SQL + """)
+SELECT PRIMARY_PROVIDER_KEY, CLAIM_TYPE, count(*) AS CLAIM_COUNT,
+       CAST(sum(CLAIM_PAYMENT_AMOUNT) AS DECIMAL(38, 2)) AS CLAIM_PAYMENT_AMOUNT
+FROM fact GROUP BY PRIMARY_PROVIDER_KEY, CLAIM_TYPE
+"""
+
+TOP_PAID_PROVIDERS_SQL = "WITH pc AS (" + PROVIDER_CLAIMS_SQL + "), dp AS (" + DIM_PROVIDER_SQL + """)
+SELECT pc.PRIMARY_PROVIDER_KEY, pc.CLAIM_TYPE, dp.PROVIDER_ID, dp.PROVIDER_ID_TYPE, pc.CLAIM_COUNT,
+       pc.CLAIM_PAYMENT_AMOUNT
+FROM pc JOIN dp ON pc.PRIMARY_PROVIDER_KEY = dp.PROVIDER_KEY
+ORDER BY pc.CLAIM_PAYMENT_AMOUNT DESC NULLS LAST, pc.PRIMARY_PROVIDER_KEY, pc.CLAIM_TYPE
+LIMIT 20
+"""
+
 # Per-source gate counts: raw, clean and duplicate lines, reject-set sizes, warning lines.
 QUALITY_SUMMARY_SQL = GATE_PASSING_HEADERS_SQL + """
 , raw AS (

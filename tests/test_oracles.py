@@ -88,3 +88,23 @@ def test_gold_dimensions_match_sql(spark, data_root, name):
     got = sorted(tuple(r) for r in frame.collect())
     expected = sorted(tuple(r) for r in duck(path).execute(sql).fetchall())
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["monthly_claims", "provider_claims", "top_paid_providers"])
+def test_gold_summaries_match_sql(spark, data_root, name):
+    from carelake.operators import gold
+    from carelake.plans import lakehouse
+    path = os.path.join(data_root, "odd")
+    lines = lakehouse.all_silver(spark, path)
+    headers = gold.claim_headers(lines)
+    frames = {"monthly_claims": lambda: gold.monthly_claims(headers),
+              "provider_claims": lambda: gold.provider_claims(headers),
+              "top_paid_providers": lambda: lakehouse.paid_provider_ranking(gold.provider_claims(headers),
+                                                                           gold.dim_provider(lines))}
+    sql = {"monthly_claims": lakehouse.MONTHLY_CLAIMS_SQL, "provider_claims": lakehouse.PROVIDER_CLAIMS_SQL,
+           "top_paid_providers": lakehouse.TOP_PAID_PROVIDERS_SQL}[name]
+    got = [tuple(r) for r in frames[name]().collect()]
+    expected = [tuple(r) for r in duck(path).execute(sql).fetchall()]
+    if name != "top_paid_providers":
+        got, expected = sorted(got, key=str), sorted(expected, key=str)
+    assert got == expected
