@@ -242,6 +242,12 @@ ORDER BY pc.CLAIM_PAYMENT_AMOUNT DESC NULLS LAST, pc.PRIMARY_PROVIDER_KEY, pc.CL
 LIMIT 20
 """
 
+# Line keys held by more than one distinct line.
+CONFLICTING_LINE_KEYS_SQL = GATE_PASSING_HEADERS_SQL + """
+SELECT claim_key AS CLAIM_KEY, line_number AS LINE_NUMBER, count(*) AS count
+FROM flagged GROUP BY claim_key, line_number HAVING count(*) > 1
+"""
+
 # Per-source gate counts: raw, clean and duplicate lines, reject-set sizes, warning lines.
 QUALITY_SUMMARY_SQL = GATE_PASSING_HEADERS_SQL + """
 , raw AS (

@@ -231,3 +231,24 @@ FROM (
     FROM beneficiary_years
 )
 WHERE member IS NOT NULL AND enrolment_year IS NOT NULL"""
+
+ENROLMENT_AUDIT_SQL = """
+WITH rows_once AS (
+    SELECT DISTINCT CASE WHEN upper(trim(COLUMNS(* EXCLUDE (_source_file)), ' ')) IN ('', 'NULL', 'NA', 'N/A', 'NONE')
+                         THEN NULL ELSE trim(COLUMNS(* EXCLUDE (_source_file)), ' ') END,
+           _source_file
+    FROM beneficiary_years
+), dated AS (
+    SELECT *, CAST(NULLIF(regexp_extract(_source_file, '([0-9]{4})', 1), '') AS INTEGER) AS enrolment_year
+    FROM rows_once
+), repeated AS (
+    SELECT enrolment_year, sum(n) AS duplicate_key_rows FROM (
+        SELECT enrolment_year, count(*) AS n FROM dated WHERE BENE_ID IS NOT NULL
+        GROUP BY BENE_ID, enrolment_year HAVING count(*) > 1) GROUP BY enrolment_year
+)
+SELECT d.enrolment_year AS beneficiary_year, count(*) AS rows,
+       count(*) FILTER (WHERE d.BENE_ID IS NULL) AS missing_bene_id,
+       CAST(coalesce(any_value(r.duplicate_key_rows), 0) AS BIGINT) AS duplicate_key_rows
+FROM dated d LEFT JOIN repeated r USING (enrolment_year)
+GROUP BY d.enrolment_year
+"""

@@ -108,3 +108,19 @@ def test_gold_summaries_match_sql(spark, data_root, name):
     if name != "top_paid_providers":
         got, expected = sorted(got, key=str), sorted(expected, key=str)
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_enrolment_audit_matches_sql(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    got = rows_of(operations_jobs.beneficiary_audit(spark, path))
+    expected = sorted(tuple(r) for r in duck(path).execute(operations_jobs.ENROLMENT_AUDIT_SQL).fetchall())
+    assert got == expected
+
+
+def test_conflicting_line_keys_match_sql(spark, data_root):
+    from carelake.plans import lakehouse
+    path = os.path.join(data_root, "odd")
+    got = sorted(tuple(r) for r in lakehouse.conflicting_line_keys(spark, path).collect())
+    expected = sorted(tuple(r) for r in duck(path).execute(lakehouse.CONFLICTING_LINE_KEYS_SQL).fetchall())
+    assert got == expected
