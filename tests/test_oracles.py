@@ -121,6 +121,6 @@ def test_enrolment_audit_matches_sql(spark, data_root, folder):
 def test_conflicting_line_keys_match_sql(spark, data_root):
     from carelake.plans import lakehouse
     path = os.path.join(data_root, "odd")
-    got = sorted(tuple(r) for r in lakehouse.conflicting_line_keys(spark, path).collect())
-    expected = sorted(tuple(r) for r in duck(path).execute(lakehouse.CONFLICTING_LINE_KEYS_SQL).fetchall())
+    got = sorted((tuple(r) for r in lakehouse.conflicting_line_keys(spark, path).collect()), key=str)
+    expected = sorted((tuple(r) for r in duck(path).execute(lakehouse.CONFLICTING_LINE_KEYS_SQL).fetchall()), key=str)
     assert got == expected
