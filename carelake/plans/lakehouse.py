@@ -242,6 +242,38 @@ ORDER BY pc.CLAIM_PAYMENT_AMOUNT DESC NULLS LAST, pc.PRIMARY_PROVIDER_KEY, pc.CL
 LIMIT 20
 """
 
+# Lines failing any row rule with their codes in rule order (the fingerprint is left out: JSON text differs).
+INVALID_ROW_CODES_SQL = GATE_PASSING_HEADERS_SQL + """
+, coded AS (
+    SELECT claim_type, claim_key, line_number, list_filter([
+        CASE WHEN BENE_ID IS NULL THEN 'missing_beneficiary' END,
+        CASE WHEN CLM_ID IS NULL THEN 'missing_claim_id' END,
+        CASE WHEN line_number IS NULL OR line_number <= 0 THEN 'invalid_line_number' END,
+        CASE WHEN from_date IS NULL THEN 'invalid_from_date' END,
+        CASE WHEN thru_date IS NULL THEN 'invalid_thru_date' END,
+        CASE WHEN from_date > thru_date THEN 'reversed_dates' END,
+        CASE WHEN pay_t IS NOT NULL AND pay IS NULL THEN 'invalid_claim_payment_amount' END,
+        CASE WHEN charge_t IS NOT NULL AND charge IS NULL THEN 'invalid_claim_total_charge_amount' END,
+        CASE WHEN line_charge_t IS NOT NULL AND line_charge IS NULL THEN 'invalid_line_submitted_charge_amount' END,
+        CASE WHEN allowed_t IS NOT NULL AND allowed IS NULL THEN 'invalid_line_allowed_amount' END,
+        CASE WHEN line_pay_t IS NOT NULL AND line_pay IS NULL THEN 'invalid_line_payment_amount' END,
+        CASE WHEN pay IS NULL THEN 'missing_claim_payment' END], lambda x: x IS NOT NULL) AS codes
+    FROM flagged
+)
+SELECT claim_type AS CLAIM_TYPE, claim_key AS CLAIM_KEY, line_number AS LINE_NUMBER, codes AS _errors
+FROM coded WHERE len(codes) > 0
+"""
+
+# Claims whose lines disagree on a claim-level field, with distinct non-null counts per field.
+CONFLICTING_HEADERS_SQL = GATE_PASSING_HEADERS_SQL + """
+SELECT claim_key AS CLAIM_KEY, count(DISTINCT BENE_ID) AS BENE_ID, count(DISTINCT from_date) AS CLAIM_FROM_DATE,
+       count(DISTINCT thru_date) AS CLAIM_THRU_DATE, count(DISTINCT pay) AS CLAIM_PAYMENT_AMOUNT,
+       count(DISTINCT charge) AS CLAIM_TOTAL_CHARGE_AMOUNT
+FROM flagged GROUP BY claim_key
+HAVING count(DISTINCT BENE_ID) > 1 OR count(DISTINCT from_date) > 1 OR count(DISTINCT thru_date) > 1
+    OR count(DISTINCT pay) > 1 OR count(DISTINCT charge) > 1
+"""
+
 # Line keys held by more than one distinct line.
 CONFLICTING_LINE_KEYS_SQL = GATE_PASSING_HEADERS_SQL + """
 SELECT claim_key AS CLAIM_KEY, line_number AS LINE_NUMBER, count(*) AS count

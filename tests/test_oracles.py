@@ -124,3 +124,20 @@ def test_conflicting_line_keys_match_sql(spark, data_root):
     got = sorted((tuple(r) for r in lakehouse.conflicting_line_keys(spark, path).collect()), key=str)
     expected = sorted((tuple(r) for r in duck(path).execute(lakehouse.CONFLICTING_LINE_KEYS_SQL).fetchall()), key=str)
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_invalid_row_codes_match_sql(spark, data_root, folder):
+    from carelake.plans import lakehouse
+    path = os.path.join(data_root, folder)
+    got = sorted((tuple(r) for r in lakehouse.invalid_rows(spark, path).drop("_row_hash").collect()), key=str)
+    expected = sorted((tuple(r) for r in duck(path).execute(lakehouse.INVALID_ROW_CODES_SQL).fetchall()), key=str)
+    assert got == expected
+
+
+def test_conflicting_headers_match_sql(spark, data_root):
+    from carelake.plans import lakehouse
+    path = os.path.join(data_root, "odd")
+    got = sorted(tuple(r) for r in lakehouse.conflicting_headers(spark, path).collect())
+    expected = sorted(tuple(r) for r in duck(path).execute(lakehouse.CONFLICTING_HEADERS_SQL).fetchall())
+    assert got == expected
