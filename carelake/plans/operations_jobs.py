@@ -252,3 +252,28 @@ SELECT d.enrolment_year AS beneficiary_year, count(*) AS rows,
 FROM dated d LEFT JOIN repeated r USING (enrolment_year)
 GROUP BY d.enrolment_year
 """
+
+
+def _lenient_date_sql(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{4}}') "
+            f"THEN CAST(try_strptime(substr({x}, 1, 3) || upper(substr({x}, 4, 1)) || lower(substr({x}, 5, 2)) "
+            f"|| substr({x}, 7), '%d-%b-%Y') AS DATE) "
+            f"WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({x} AS DATE) "
+            f"WHEN regexp_full_match({x}, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({x}, '%Y/%m/%d') AS DATE) "
+            f"WHEN regexp_full_match({x}, '[0-9]{{8}}') THEN CAST(try_strptime({x}, '%Y%m%d') AS DATE) END")
+
+
+def _unmatched_part(claim_type: str, table: str) -> str:
+    return f"""
+    SELECT '{claim_type}' AS claim_type, count(*) AS checked_lines,
+           count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.BENE_ID = l.member
+                                              AND k.BENEFICIARY_YEAR = l.service_year)) AS unmatched_lines
+    FROM (SELECT BENE_ID AS member, year({_lenient_date_sql('CLM_FROM_DT')}) AS service_year
+          FROM (SELECT DISTINCT CASE WHEN upper(trim(COLUMNS(*), ' ')) IN ('', 'NULL', 'NA', 'N/A', 'NONE')
+                                     THEN NULL ELSE trim(COLUMNS(*), ' ') END FROM {table})) l
+    WHERE member IS NOT NULL AND service_year IS NOT NULL"""
+
+
+UNMATCHED_MEMBER_YEAR_SQL = "WITH keys AS (" + ENROLMENT_KEYS_SQL + ")" + " UNION ALL ".join(
+    _unmatched_part(t, RAW_TABLES[t]) for t in CLAIM_TYPES)

@@ -141,3 +141,11 @@ def test_conflicting_headers_match_sql(spark, data_root):
     got = sorted(tuple(r) for r in lakehouse.conflicting_headers(spark, path).collect())
     expected = sorted(tuple(r) for r in duck(path).execute(lakehouse.CONFLICTING_HEADERS_SQL).fetchall())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unmatched_member_year_matches_sql(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    got = rows_of(operations_jobs.unmatched_member_year(spark, path))
+    expected = sorted(tuple(r) for r in duck(path).execute(operations_jobs.UNMATCHED_MEMBER_YEAR_SQL).fetchall())
+    assert got == expected
