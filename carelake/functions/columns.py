@@ -144,20 +144,27 @@ def percent(part: Column, whole: Column, scale: int = 2, precision: int = 8) ->
     return F.when(whole != 0, F.round(ratio, scale)).cast(f"decimal({precision},{scale})")
 
 
-def mean_to_cents(total: Column, count: Column) -> Column:
-    """``total / count`` rounded half-up (away from zero) to cents, exactly.
+def exact_mean(total: Column, count: Column, scale: int) -> Column:
+    """``total / count`` rounded half-up (away from zero) to ``scale`` decimals, exactly.
 
-    Works on integer cents: ``(2|c| + n) // (2n)`` with the floor taken by
-    subtracting the remainder, so no intermediate rounding can tip a value
-    lying just below a half cent. Null when the count is 0 or the total null.
+    ``total`` must have at most ``scale`` decimals. Works on integer units:
+    ``(2|u| + n) // (2n)`` with the floor taken by subtracting the remainder,
+    so no intermediate rounding can tip a value lying just below a half unit.
+    Null when the count is 0 or the total null.
     """
-    cents = (total * F.lit(100)).cast("decimal(38,0)")
+    units = (total * F.lit(10 ** scale)).cast("decimal(38,0)")
     n = count.cast("decimal(38,0)")
-    numerator = F.abs(cents) * F.lit(2) + n
+    numerator = F.abs(units) * F.lit(2) + n
     denominator = n * F.lit(2)
     magnitude = ((numerator - numerator % denominator) / denominator).cast("decimal(38,0)")
     return F.when((count > 0) & total.isNotNull(),
-                  (F.signum(cents).cast("decimal(38,0)") * magnitude) / F.lit(100)).cast("decimal(38,2)")
+                  (F.signum(units).cast("decimal(38,0)") * magnitude) / F.lit(10 ** scale)
+                  ).cast(f"decimal(38,{scale})")
+
+
+def mean_to_cents(total: Column, count: Column) -> Column:
+    """``exact_mean`` to cents."""
+    return exact_mean(total, count, 2)
 
 
 def date_key(column: Column) -> Column:
