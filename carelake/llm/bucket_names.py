@@ -67,13 +67,13 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str,
     ``offsets`` has the documents' limits in ``data`` (one more than there are
     documents). Windows never cross a limit. Per run: ``doc`` (index),
     ``start`` (of its first window, in the document), ``windows`` (how many),
-    ``anchor`` (name of the anchor's bucket), ``first`` and ``last`` (names of
-    its first and last window).
+    ``anchor`` (name of the anchor's bucket), ``ahead`` (bytes from the start to
+    the anchor), ``first`` and ``last`` (names of its first and last window).
     """
     begins, ends = offsets[:-1], offsets[1:]
     if len(data) < length:
         none = np.zeros(0, np.int64)
-        return {"doc": none, "start": none, "windows": none, "anchor": none, "first": none, "last": none}
+        return {"doc": none, "start": none, "windows": none, "anchor": none, "ahead": none, "first": none, "last": none}
     anchors, names = _names(data, length)
     places = np.arange(len(anchors), dtype=np.uint64)
     low = (np.uint64(1) << POSITION_BITS) - np.uint64(1)
@@ -84,8 +84,9 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str,
     inside = starts <= last_start
     until = np.minimum(np.append(starts[1:], len(names)) - 1, last_start)
     starts, docs, until = starts[inside], docs[inside], until[inside]
+    anchor_at = at[starts].astype(np.int64)
     return {"doc": docs, "start": starts - begins[docs], "windows": until - starts + 1,
-            "anchor": anchors[at[starts].astype(np.int64)].view(np.int64),
+            "anchor": anchors[anchor_at].view(np.int64), "ahead": anchor_at - starts,
             "first": names[starts].view(np.int64), "last": names[until].view(np.int64)}
 
 

@@ -16,7 +16,7 @@ import numpy as np
 
 from carelake.llm.common import tokenizer_file
 
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 300_000
 LONGEST_WORD = 40
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 MARKS = ".,;:!?"

@@ -13,8 +13,14 @@ from carelake.session import new_run_dir
 from carelake.sources.lake import write_parquet
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time; a batch of long texts would not fit beside another otherwise."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -24,6 +30,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage: an executor lost later costs a reread, no recomputation.
     """
     spark = df.sparkSession
+    small_batches(spark)
     path = f"{new_run_dir(spark, label)}/{label}"
     write_parquet(df, path)
     return spark.read.schema(df.schema).parquet(path)

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.common import end_to_end, table, written
+from carelake.llm.common import end_to_end, slices, table, written
 
 SAMPLE = 2000  # labelled texts that the text model is fitted on, at most
+JUDGED_BYTES = 500_000  # of text judged together
 BUCKETS = 1 << 16  # of hashed three-byte strings
 EVIDENCE_BYTES = 300.0  # neighbouring strings depend on each other: longer texts weigh like this many bytes
 LEAN = 10.0  # rows' worth of trust in the wider group
@@ -36,12 +37,18 @@ class TextModel:
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Mean log-likelihood of each text under each language, and its number of bytes."""
-        data, limits = _folded(texts)
-        sums = np.zeros((len(data) + 1, len(self.languages)))
-        np.cumsum(self.logs[_buckets(data)], axis=0, out=sums[1:])
-        begins, ends = limits[:-1], np.maximum(limits[1:] - 2, limits[:-1])  # strings that lie in one text
-        sizes = ends - begins
-        return (sums[ends] - sums[begins]) / np.maximum(sizes, 1)[:, None], sizes
+        means, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
+        at = 0
+        for part in slices(pa.RecordBatch.from_arrays([texts.cast(pa.binary())], ["text"]), "text", JUDGED_BYTES):
+            data, limits = _folded(part.column("text").cast(pa.string()))
+            sums = np.zeros((len(data) + 1, len(self.languages)))
+            np.cumsum(self.logs[_buckets(data)], axis=0, out=sums[1:])
+            begins, ends = limits[:-1], np.maximum(limits[1:] - 2, limits[:-1])  # strings that lie in one text
+            to = at + len(part)
+            sizes[at:to] = ends - begins
+            means[at:to] = (sums[ends] - sums[begins]) / np.maximum(ends - begins, 1)[:, None]
+            at = to
+        return means, sizes
 
 
 def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,13 +63,16 @@ def _buckets(data: np.ndarray) -> np.ndarray:
 
 
 def fit_text_model(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = SAMPLE) -> TextModel:
-    """Fit the text likelihoods on at most ``sample`` labelled texts, chosen by a hash of the text.
+    """Fit the text likelihoods on at most ``sample`` different labelled texts: those with the smallest hashes.
 
     Rows without a text or a label are left out. Without any labelled row there
     are no languages, and every text is then of unknown language.
     """
-    rows = (labelled.select(F.col(text).alias("text"), F.col(language).alias("language"))
-            .where("text <> '' AND language IS NOT NULL").orderBy(F.xxhash64("text"), "language").limit(sample).collect())
+    labelled = (labelled.select(F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(text).alias("hash"))
+                .where("text <> '' AND language IS NOT NULL"))
+    hashes = [r.hash for r in labelled.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+    rows = labelled.where(F.col("hash") <= max(hashes, default=0)).groupBy("hash").agg(
+        F.min("language").alias("language"), F.min("text").alias("text")).collect()
     names = sorted({r.language for r in rows})
     counts = np.full((BUCKETS, len(names)), 0.1)
     texts = {name: pa.array([r.text for r in rows if r.language == name], pa.string()) for name in names}
@@ -97,7 +107,7 @@ def identify(rows: DataFrame, model: TextModel, text: Column, declared: Column |
         logs = means * np.minimum(sizes, EVIDENCE_BYTES)[:, None] / 3
         logs -= logs.max(axis=1, initial=-np.inf, keepdims=True)
         real = (sizes > 0) & (means.max(axis=1, initial=-np.inf) > model.least) | (sizes == 0) & np.array(
-            [bool(t and t.strip()) for t in texts.to_pylist()], bool)
+            [n == 0 and bool((t.as_py() or "").strip()) for t, n in zip(texts, sizes)], bool)
         flat = np.concatenate([logs, real[:, None]], axis=1).ravel()
         return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * (size + 1)), pa.array(flat))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.byte_tokens import byte_tokens
-from carelake.llm.common import slices, table, texts_of
+from carelake.llm.common import slices, small_batches, table, texts_of
 
 POOL = 1024  # examples that compete for the room of a sequence
 
@@ -103,6 +103,7 @@ def pack(examples: DataFrame, key: str = "doc_id", text: str = "text", prompt: s
     rows, without a shuffle, and leaves at most one sequence short for want of
     tokens. Keys may be null or repeated; other columns are ignored.
     """
+    small_batches(examples.sparkSession)
     rows = examples.select(F.col(key).alias("key"), F.col(text).alias("text"),
                            (F.col(prompt) if prompt else F.lit(None).cast("string")).alias("prompt"))
     end = np.array([end_id], "<u4").tobytes()
@@ -130,7 +131,7 @@ def pack(examples: DataFrame, key: str = "doc_id", text: str = "text", prompt: s
 
         for whole in batches:
             key_type = whole.column("key").type
-            for batch in slices(whole, "text", 4_000_000):
+            for batch in slices(whole, "text", 2_000_000):
                 prompts = batch.column("prompt")
                 asked = encoder.encode(texts_of(prompts)) if prompts.null_count < len(batch) else [b""] * len(batch)
                 for name, before, ids in zip(batch.column("key").to_pylist(), asked,

@@ -4,14 +4,17 @@ Windows of the given length are compared through their bucket names (see
 ``bucket_names``). Equal windows have an anchor of equal name at the same
 offset, so only runs of windows whose anchor occurs again can hold a repeat:
 
-1. Every document is described by its runs; runs with a unique anchor are done.
-2. Equal runs are repeats as a whole, however many copies there are.
-3. What is left are different runs around the same anchor, which may share some
-   windows. One run of each kind is cut out of its text and sent to its anchor's
-   bucket, where the windows' own names decide.
-
-An anchor with very many different surroundings isn't gathered in one task: its
-windows are counted by name instead. Copies are summed up before every shuffle.
+1. Every document is described by its runs. Equal runs are summed up; those that
+   occur more than once are repeats as a whole, however many copies there are.
+2. What is left are different runs around the same anchor, which may share some
+   windows. One run of each kind is refined into parts of eight neighbouring
+   windows, in step with the anchor. A part is named by the text that all its
+   windows have in common: if that occurs once, none of them is a repeat; if all
+   parts of that name are equal, all are.
+3. The few parts that are still undecided are refined into single windows.
+
+Buckets are only ever counted, never gathered, so a string that a large share
+of all documents have needs no more memory or time than any other.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ from pyspark.sql import types as T
 from carelake.llm.bucket_names import all_windows, refine, window_runs
 from carelake.llm.common import end_to_end, slices, table, written
 
-CROWD = 1000  # different surroundings of an anchor that one task compares
-CHUNK = 4_000_000  # bytes of text handled at a time
+STEPS = (8, 1)  # windows of a part, step by step
+CHUNK = 1_000_000  # bytes of text handled at a time
 
 
 def _runs(rows: DataFrame, length: int) -> DataFrame:
@@ -38,99 +41,61 @@ def _runs(rows: DataFrame, length: int) -> DataFrame:
         for whole in batches:
             for batch in slices(whole, "text", CHUNK):
                 found = window_runs(*end_to_end(batch.column("text")), length)
-                name = refine(refine(found["first"].view(np.uint64), found["last"].view(np.uint64)),
-                              found["windows"].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").take(pa.array(found["doc"])), pa.array(found["start"].astype(np.int64)),
-                     pa.array(found["windows"].astype(np.int32)), pa.array(found["anchor"]), pa.array(name.view(np.int64))],
-                    ["row", "start", "windows", "anchor", "run"])
+                     pa.array(found["windows"].astype(np.int32)), pa.array(found["ahead"].astype(np.int32)),
+                     pa.array(found["anchor"]), _run_names(found["first"], found["last"], found["windows"])],
+                    ["row", "start", "windows", "ahead", "anchor", "run"])
 
-    return rows.select("row", "text").mapInArrow(run, "row long, start long, windows int, anchor long, run long")
+    return rows.select("row", "text").mapInArrow(
+        run, "row long, start long, windows int, ahead int, anchor long, run long")
 
 
-def _surroundings(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The text of the wanted runs (row, start, windows and more)."""
-    more = [c for c in wanted.columns if c != "row"]
-    lists = wanted.groupBy("row").agg(F.collect_list(F.struct(*more)).alias("runs"))
-    joined = texts.join(lists, "row").select("row", "key", "text", "runs")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, limits = end_to_end(batch.column("text"))
-            runs = batch.column("runs")
-            values, owner = runs.flatten(), np.repeat(np.arange(len(batch)), runs.value_lengths().fill_null(0).to_numpy())
-            columns = {c: values.field(c) for c in more}
-            begin = limits[owner] + columns["start"].to_numpy()
-            end = begin + columns["windows"].to_numpy() + length - 1
-            raw = data.tobytes()
-            pieces = pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(owner)), *columns.values(), pieces],
-                                             ["row", *more, "piece"])
-
-    kinds = ", ".join(f"{c} {wanted.schema[c].dataType.simpleString()}" for c in more)
-    return joined.mapInArrow(cut, f"row long, {kinds}, piece binary")
-
-
-def _windows_of(pieces: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names of all windows of some pieces, with each window's piece and place in it."""
-    data, limits = end_to_end(pieces)
-    sizes = np.diff(limits) - length + 1
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return all_windows(data, length)[limits[owner] + place], owner, place
-
-
-def _shared_windows(pieces: DataFrame, length: int) -> DataFrame:
-    """Ranges of windows that several pieces share, all pieces of an anchor being in one task."""
-    dealt = pieces.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "row", "start", "copies", "piece")
-
-    def compare(table_: pa.Table) -> pa.RecordBatch:
-        names, owner, place = _windows_of(table_.column("piece").combine_chunks(), length)
-        _, inverse, counts = np.unique(names, return_inverse=True, return_counts=True)
-        shared = (counts[inverse] > 1) & (table_.column("copies").to_numpy() == 1)[owner]
-        at = np.flatnonzero(shared)
-        fresh = np.ones(len(at), bool)
-        fresh[1:] = (np.diff(at) != 1) | (owner[at[1:]] != owner[at[:-1]])
-        heads = np.flatnonzero(fresh)
-        first = at[heads]
-        return pa.RecordBatch.from_arrays(
-            [table_.column("row").combine_chunks().take(pa.array(owner[first])),
-             pa.array(table_.column("start").to_numpy()[owner[first]] + place[first]),
-             pa.array(np.diff(np.append(heads, len(at))).astype(np.int32))], ["row", "start", "windows"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for whole in batches:
-            for batch in slices(whole, "piece", CHUNK):
-                anchors = batch.column("anchor").to_numpy()
-                last = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on in the next batch
-                if last or (held and held[-1].column("anchor")[-1].as_py() != anchors[0]):
-                    held.append(batch.slice(0, last))
-                    ready = pa.Table.from_batches(held)
-                    if len(ready):
-                        yield compare(ready)
-                    held = []
-                held.append(batch.slice(last))
-        if held:
-            yield compare(pa.Table.from_batches(held))
+def _run_names(first: np.ndarray, last: np.ndarray, windows: np.ndarray) -> pa.Array:
+    """Names of the texts that runs cover, from their first and last windows and their number."""
+    name = refine(refine(first.view(np.uint64), last.view(np.uint64)), windows.astype(np.uint64))
+    return pa.array(name.view(np.int64))
 
-    return dealt.mapInArrow(run, "row long, start long, windows int")
 
+def _parts(texts: DataFrame, runs: DataFrame, length: int, size: int) -> DataFrame:
+    """Cut runs into parts of up to ``size`` windows, at multiples of ``size`` bytes from the anchor.
 
-def _counted_windows(pieces: DataFrame, length: int) -> DataFrame:
-    """Windows whose name occurs more than once, counted over all tasks."""
+    ``core`` names the text that all windows of a whole part would have in
+    common, ``run`` the text that the part covers.
+    """
+    lists = runs.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "ahead")).alias("runs"))
+    joined = texts.join(lists, "row").select("row", "key", "text", "runs")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "piece", CHUNK // 4):
-                names, owner, place = _windows_of(batch.column("piece"), length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), batch.column("row").take(pa.array(owner)),
-                     pa.array(batch.column("start").to_numpy()[owner] + place)], ["name", "row", "start"])
+            for batch in slices(whole, "text", CHUNK):
+                yield refined(batch)
+
+    def refined(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, limits = end_to_end(batch.column("text"))
+        lists_ = batch.column("runs")
+        document = np.repeat(np.arange(len(batch)), lists_.value_lengths().to_numpy())
+        start, windows, ahead = (lists_.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "windows", "ahead"))
+        begin, raw = limits[document] + start, data.tobytes()
+        pieces = np.frombuffer(b"".join([raw[a:b] for a, b in zip(begin.tolist(), (begin + windows + length - 1).tolist())]), np.uint8)
+        piece_at = np.cumsum(windows + length - 1) - (windows + length - 1)
+        owner = np.repeat(np.arange(len(windows)), windows)
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+        part = (ahead[owner] - place) // size
+        fresh = np.ones(len(owner), bool)
+        fresh[1:] = (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])
+        heads = np.flatnonzero(fresh)
+        counts = np.diff(np.append(heads, len(owner)))
+        own, first = owner[heads], place[heads]
+        names = all_windows(pieces, length)
+        at = piece_at[own] + first
+        cores = names[at] if size == 1 else all_windows(pieces, length - size + 1)[piece_at[own] + ahead[own] - size * part[heads]]
+        return pa.RecordBatch.from_arrays(
+            [batch.column("row").take(pa.array(document[own])), pa.array(start[own] + first), pa.array(counts.astype(np.int32)),
+             pa.array((ahead[own] - first).astype(np.int32)), pa.array(cores), _run_names(names[at], names[at + counts - 1], counts)],
+            ["row", "start", "windows", "ahead", "core", "run"])
 
-    windows = pieces.select("row", "start", "piece").mapInArrow(run, "name long, row long, start long")
-    again = windows.groupBy("name").count().where("count > 1").select("name")
-    return windows.join(again, "name").select("row", "start", F.lit(1).alias("windows"))
+    return joined.mapInArrow(cut, "row long, start long, windows int, ahead int, core long, run long")
 
 
 def _cut(text: bytes, runs: list[dict], length: int, whole_characters: bool) -> tuple[bytes, int, int]:
@@ -169,14 +134,17 @@ def remove_repeats(texts: DataFrame, text: str = "text", length: int = 200, whol
                         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     runs = written(_runs(rows, length), "window-runs")
     again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    kinds = written(runs.join(again, "anchor").groupBy("anchor", "run").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows")).alias("at")), "run-kinds")
-    crowds = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    unclear = kinds.join(crowds, "anchor").select("at.row", "at.start", "at.windows", "anchor", "copies", "kinds")
-    pieces = _surroundings(rows, unclear, length)
-    copied = runs.join(kinds.where("copies > 1").select("run"), "run").select("row", "start", "windows")
-    repeats = (copied.union(_shared_windows(pieces.where(F.col("kinds") <= CROWD), length))
-               .union(_counted_windows(pieces.where(F.col("kinds") > CROWD), length)))
+    kinds = written(runs.join(again, "anchor").groupBy("run").agg(  # not by anchor: a frequent one is split over tasks
+        F.min("anchor").alias("anchor"), F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows", "ahead")).alias("at")), "run-kinds")
+    repeats = runs.join(kinds.where("copies > 1").select("run"), "run").select("row", "start", "windows")
+    several = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    unclear = kinds.join(several, "anchor").select("at.*")
+    for size in STEPS:
+        parts = _parts(rows, unclear, length, size)
+        cores = parts.groupBy("core").agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high"))
+        met = parts.join(cores.where("n > 1"), "core")
+        repeats = repeats.union(met.where("low = high").select("row", "start", "windows"))
+        unclear = met.where("low <> high").select("row", "start", "windows", "ahead")
     lists = repeats.groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     joined = rows.join(lists, "row", "left").select("row", "key", "text", "runs")
 
