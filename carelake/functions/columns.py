@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,28 +37,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def spread_small_input(df):
-    """Spread an input with fewer splits than cores over the cores.
-
-    A small delivery stored as one Parquet row group is a single split, so the
-    wide per-row work after it would run in one task. Such inputs are hash
-    partitioned (by the file row index, or a hash of the whole row when the
-    source has no row index; both deterministic on retries) into
-    as many partitions as there are cores; inputs that already have at least
-    that many splits, as every large delivery does, pass unchanged.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if target <= 1 or df.rdd.getNumPartitions() >= target:
-        return df
-    try:
-        return df.repartition(target, F.col("_metadata.row_index"))
-    except AnalysisException:
-        row_hash = F.expr("xxhash64(" + ", ".join(quoted(c) for c in df.columns) + ")")
-        return df.repartition(target, row_hash)
-
-
 def normalized_sql(name: str) -> str:
     """SQL text of ``normalized``: one expression string per column.
 
@@ -136,12 +113,13 @@ def md5_bucket(column: Column) -> Column:
 
 
 def percent(part: Column, whole: Column, scale: int = 2, precision: int = 8) -> Column:
-    """``100 * part / whole`` rounded half-up, null when the whole is zero or null.
+    """``100 * part / whole`` rounded half-up once, exactly; null when the whole is zero or null.
 
-    Computed in decimals so that the rounding is exact.
+    Counts or money: both sides must have at most two decimals.
     """
-    ratio = F.try_divide(part.cast("decimal(38,6)") * F.lit(100), whole.cast("decimal(38,6)"))
-    return F.when(whole != 0, F.round(ratio, scale)).cast(f"decimal({precision},{scale})")
+    part_units, whole_units = ((x.cast("decimal(34,2)") * F.lit(100)).cast("decimal(38,0)") for x in (part, whole))
+    signed = F.when(whole < 0, -part_units).otherwise(part_units)
+    return exact_mean(signed * F.lit(100), F.abs(whole_units), scale).cast(f"decimal({precision},{scale})")
 
 
 def exact_mean(total: Column, count: Column, scale: int) -> Column:

@@ -28,11 +28,11 @@ STATUS_LOOKUP = {
 
 # Denial reason -> (description, business owner).
 DENIAL_LOOKUP = {
-    "POLICY_INACTIVE": ("Policy was inactive on the service date.", "Policy Operations"),
-    "TREATMENT_NOT_COVERED": ("Treatment was outside plan coverage.", "Product and Benefits"),
-    "WAITING_PERIOD": ("Required waiting period was incomplete.", "Policy Operations"),
-    "PREAUTH_DENIED": ("Required pre-authorisation was denied.", "Medical Review"),
-    "OTHER": ("Other documented adjudication reason.", "Claims Operations"),
+    "POLICY_INACTIVE": ("No policy was in force when the service took place.", "Enrolment desk"),
+    "TREATMENT_NOT_COVERED": ("The plan does not pay for this kind of treatment.", "Benefit design"),
+    "WAITING_PERIOD": ("The member had not yet served the plan's waiting time.", "Enrolment desk"),
+    "PREAUTH_DENIED": ("Approval was asked for before treatment and refused.", "Clinical reviewers"),
+    "OTHER": ("Refused for a reason that the claim file explains.", "Claims desk"),
 }
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import coalesce_present, lenient_date, lenient_money, normalized_sql, quoted, spread_small_input
+from carelake.functions.columns import coalesce_present, lenient_date, lenient_money, normalized_sql, percent, quoted
 from carelake.sources.raw import CLAIM_TYPES, source_columns
 
 OPERATIONS_PROVENANCE = "DERIVED"
@@ -56,8 +56,7 @@ def with_position(df: DataFrame, files: list[str] | None = None) -> DataFrame:
 
 def normalize_all(df: DataFrame) -> DataFrame:
     """Trim and null-token handling on source columns, lineage columns untouched."""
-    spread = spread_small_input(df)
-    return spread.selectExpr(*[normalized_sql(c) if not c.startswith("_") else quoted(c) for c in spread.columns])
+    return df.selectExpr(*[normalized_sql(c) if not c.startswith("_") else quoted(c) for c in df.columns])
 
 
 def first_kept_lines(raw: DataFrame, dataset: str) -> DataFrame:
@@ -216,12 +215,14 @@ def line_column_of(df: DataFrame) -> str | None:
 def duplicate_keys(rows: DataFrame, dataset: str, parts: list[Column]) -> DataFrame:
     """Every row of a repeated key, with the key text and its row count.
 
-    Counting is a partial aggregate on the key text; the rows of repeated keys
+    Keys are compared part by part, so a part that holds the separator can't
+    make two keys equal. Counting is a partial aggregate on the key; the rows of repeated keys
     are then found by a join (broadcast when the repeated keys are few).
     """
-    keyed = rows.select(F.concat_ws("|", *[F.coalesce(p.cast("string"), F.lit("")) for p in parts]).alias("key_value"))
-    counts = keyed.groupBy("key_value").agg(F.count(F.lit(1)).alias("key_count")).filter(F.col("key_count") > 1)
-    return keyed.join(counts, "key_value").select(F.lit(dataset).alias("dataset"), "key_value", "key_count")
+    texts = [F.coalesce(p.cast("string"), F.lit("")) for p in parts]
+    keyed = rows.select(F.to_json(F.array(*texts)).alias("_key"), F.concat_ws("|", *texts).alias("key_value"))
+    counts = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("key_count")).filter(F.col("key_count") > 1)
+    return keyed.join(counts, "_key").select(F.lit(dataset).alias("dataset"), "key_value", "key_count")
 
 
 def rule_checks(lines: DataFrame, dataset: str, keys: DataFrame) -> DataFrame:
@@ -280,9 +281,7 @@ def rule_checks(lines: DataFrame, dataset: str, keys: DataFrame) -> DataFrame:
                  F.lit(i).alias("check_order"))
         for i, (name, total, sev) in enumerate(checks)]))
     out = row.select(stacked)
-    pct = F.when(F.col("total_rows") > 0,
-                 F.round(F.col("failed_rows").cast("decimal(38,6)") * 100 / F.col("total_rows").cast("decimal(38,6)"), 4)
-                 ).otherwise(F.lit(0))
+    pct = F.coalesce(percent(F.col("failed_rows"), F.col("total_rows"), 4, 9), F.lit(0))
     return out.select(
         F.lit(dataset).alias("dataset"), "check_name", "failed_rows", "total_rows",
         pct.cast("decimal(9,4)").alias("failed_percentage"), "severity",
@@ -316,9 +315,7 @@ def cleaning_audit(raw: DataFrame, dataset: str) -> DataFrame:
         F.count_if(coalesce_present(cols, ["BENE_ID"]).isNull()).alias("missing_bene_id"),
         F.count_if(coalesce_present(cols, ["CLM_ID"]).isNull()).alias("missing_clm_id"))
     n = len(cols)
-    pct = F.when(F.col("raw_rows") > 0, F.round(
-        F.col("missing_cells").cast("decimal(38,6)") * 100 / (F.col("raw_rows") * F.lit(n)).cast("decimal(38,6)"), 4)
-    ).otherwise(F.lit(0))
+    pct = F.coalesce(percent(F.col("missing_cells"), F.col("raw_rows") * F.lit(n), 4, 9), F.lit(0))
     return before.crossJoin(after).select(
         F.lit(dataset).alias("dataset"), "raw_rows", "clean_rows",
         (F.col("raw_rows") - F.col("clean_rows")).alias("removed_rows"),

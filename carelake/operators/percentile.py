@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from carelake.session import checkpoint_root
 
 
+BROADCAST_RANGES = 100_000  # rows of a few numbers each
+
+
 def _fraction(q: float | str | Decimal) -> tuple[int, int]:
     d = Decimal(str(q))
     if not (Decimal(0) <= d <= Decimal(1)):
@@ -56,12 +59,15 @@ def exact_group_percentile(df: DataFrame, group: str, value: str, q: float | str
         "lo", "hi", F.lit(0).cast("long").alias("below")).checkpoint(eager=True)
     for round_no in range(max_rounds + 1):
         active = state.filter(F.col("lo") < F.col("hi"))
-        if active.isEmpty():
+        ranges_left = active.count()
+        if not ranges_left:
             break
         if round_no == max_rounds:
             raise RuntimeError("percentile selection did not converge")
         width = ((F.col("hi") - F.col("lo")) / F.lit(buckets)).cast("long") + 1
         ranges = active.select("g", "which", "lo", "hi", width.alias("w"))
+        if ranges_left <= BROADCAST_RANGES:  # else a group with many rows would meet in one task
+            ranges = F.broadcast(ranges)
         hits = (units.join(ranges, "g")
                 .filter((F.col("u") >= F.col("lo")) & (F.col("u") <= F.col("hi")))
                 .groupBy("g", "which", ((F.col("u") - F.col("lo")) / F.col("w")).cast("long").alias("bucket"))

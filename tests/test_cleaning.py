@@ -9,17 +9,17 @@ def lines(spark, rows):
 
 
 def test_exact_repeats_count_once_after_trimming(spark):
-    rows = [carrier_line(), carrier_line(BENE_ID="-0001"), carrier_line(LINE_NUM="2")]
+    rows = [carrier_line(), carrier_line(BENE_ID="M5521"), carrier_line(LINE_NUM="2")]
     out = lines(spark, rows).collect()
     assert len(out) == 2
     first = [r for r in out if r.LINE_NUMBER == 1][0]
-    assert first.BENE_ID == "-0001"
-    assert first.CLAIM_KEY == "CARRIER-claim-01"
+    assert first.BENE_ID == "M5521"
+    assert first.CLAIM_KEY == "CARRIER-K-700"
     assert first.PROCEDURE_CODE is None
-    assert first.PROVIDER_KEY == "NPI:0012345678"
-    assert first.CLAIM_FROM_DATE.isoformat() == "2023-01-01"
-    assert first.CLAIM_TOTAL_CHARGE_AMOUNT == Decimal("150.00")
-    assert first.LINE_SUBMITTED_CHARGE_AMOUNT == Decimal("75.50")
+    assert first.PROVIDER_KEY == "NPI:0900000417"
+    assert first.CLAIM_FROM_DATE.isoformat() == "2021-03-30"
+    assert first.CLAIM_TOTAL_CHARGE_AMOUNT == Decimal("88.00")
+    assert first.LINE_SUBMITTED_CHARGE_AMOUNT == Decimal("22.25")
     assert first._errors == []
 
 

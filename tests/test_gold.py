@@ -19,32 +19,32 @@ def silver(spark, carrier_rows, inpatient_rows=(), outpatient_rows=()):
 def test_payment_counts_once_per_claim(spark):
     lines = silver(spark, [carrier_line(), carrier_line(LINE_NUM="2", ORG_NPI_NUM="0099")],
                    [institutional_line()],
-                   [institutional_line(CLM_ID="claim-02", CLM_PMT_AMT="-10", CLM_FROM_DT="2023-01-04",
-                                       CLM_THRU_DT="2023-01-04", CLM_TOT_CHRG_AMT="20",
+                   [institutional_line(CLM_ID="H-32", CLM_PMT_AMT="-10", CLM_FROM_DT="2021-04-08",
+                                       CLM_THRU_DT="2021-04-08", CLM_TOT_CHRG_AMT="20",
                                        REV_CNTR_TOT_CHRG_AMT="20", REV_CNTR_PMT_AMT_AMT="-10")])
     headers = {r.CLAIM_KEY: r for r in gold.claim_headers(lines).collect()}
-    assert set(headers) == {"CARRIER-claim-01", "INPATIENT-claim-01", "OUTPATIENT-claim-02"}
-    car = headers["CARRIER-claim-01"]
-    assert car.CLAIM_PAYMENT_AMOUNT == Decimal("100.00") and car.LINE_COUNT == 2
-    assert car.UNIQUE_PROVIDER_COUNT == 2 and car.PRIMARY_PROVIDER_KEY == "NPI:0012345678"
-    assert car.SERVICE_DAYS == 2 and car.DATE_KEY == 20230101 and car.CLAIM_MONTH == "2023-01"
-    assert car.LINE_SUBMITTED_CHARGE_AMOUNT == Decimal("151.00")
-    assert headers["INPATIENT-claim-01"].LINE_PAYMENT_AMOUNT is None
-    assert headers["INPATIENT-claim-01"].PRIMARY_PROVIDER_KEY == "PRVDR_NUM:001200"
+    assert set(headers) == {"CARRIER-K-700", "INPATIENT-H-31", "OUTPATIENT-H-32"}
+    car = headers["CARRIER-K-700"]
+    assert car.CLAIM_PAYMENT_AMOUNT == Decimal("64.20") and car.LINE_COUNT == 2
+    assert car.UNIQUE_PROVIDER_COUNT == 2 and car.PRIMARY_PROVIDER_KEY == "NPI:0900000417"
+    assert car.SERVICE_DAYS == 4 and car.DATE_KEY == 20210330 and car.CLAIM_MONTH == "2021-03"
+    assert car.LINE_SUBMITTED_CHARGE_AMOUNT == Decimal("44.50")
+    assert headers["INPATIENT-H-31"].LINE_PAYMENT_AMOUNT is None
+    assert headers["INPATIENT-H-31"].PRIMARY_PROVIDER_KEY == "PRVDR_NUM:04T017"
     totals = {r.CLAIM_TYPE: r for r in gold.claim_type_totals(gold.claim_headers(lines)).collect()}
-    assert sum(r.CLAIM_PAYMENT_AMOUNT for r in totals.values()) == Decimal("290.00")
+    assert sum(r.CLAIM_PAYMENT_AMOUNT for r in totals.values()) == Decimal("566.95")
     dates = gold.dim_date(gold.claim_headers(lines)).collect()
-    assert len(dates) == 5
+    assert len(dates) == 10
     assert gold.dim_provider(lines).count() == 3
 
 
 def test_conflicts_are_gated_out(spark):
     lines = silver(spark, [carrier_line(), carrier_line(LINE_NUM="1", LINE_NCH_PMT_AMT="51"),
                            carrier_line(CLM_ID="c2"), carrier_line(CLM_ID="c2", LINE_NUM="2", CLM_PMT_AMT="101"),
-                           carrier_line(CLM_ID="c3"), carrier_line(CLM_ID="c3", LINE_NUM="2", CLM_PMT_AMT="100.0",
-                                                                   CLM_THRU_DT="02-JAN-2023")])
+                           carrier_line(CLM_ID="c3"), carrier_line(CLM_ID="c3", LINE_NUM="2", CLM_PMT_AMT="64.2",
+                                                                   CLM_THRU_DT="02-APR-2021")])
     keys = gold.conflicting_line_keys(lines).collect()
-    assert [(r.CLAIM_KEY, r.LINE_NUMBER, r["count"]) for r in keys] == [("CARRIER-claim-01", 1, 2)]
+    assert [(r.CLAIM_KEY, r.LINE_NUMBER, r["count"]) for r in keys] == [("CARRIER-K-700", 1, 2)]
     conflicts = {r.CLAIM_KEY: r for r in gold.conflicting_headers(lines).collect()}
     assert set(conflicts) == {"CARRIER-c2"}
     assert conflicts["CARRIER-c2"].CLAIM_PAYMENT_AMOUNT == 2 and conflicts["CARRIER-c2"].BENE_ID == 1

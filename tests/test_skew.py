@@ -18,9 +18,9 @@ def test_hot_claim_and_copies(spark):
     assert len(headers) == 202
     h = headers["CARRIER-hot"]
     assert h.LINE_COUNT == 3000 and h.UNIQUE_PROVIDER_COUNT == 7
-    assert h.LINE_SUBMITTED_CHARGE_AMOUNT == Decimal("3750.00") and h.CLAIM_PAYMENT_AMOUNT == Decimal("100.00")
+    assert h.LINE_SUBMITTED_CHARGE_AMOUNT == Decimal("3750.00") and h.CLAIM_PAYMENT_AMOUNT == Decimal("64.20")
     assert h.PRIMARY_PROVIDER_KEY == "NPI:0000000001"
     assert headers["CARRIER-copied"].LINE_COUNT == 1
     totals = gold.claim_type_totals(gold.claim_headers(lines)).first()
     assert totals.CLAIM_COUNT == 202 and totals.LINE_COUNT == 3201
-    assert totals.CLAIM_PAYMENT_AMOUNT == Decimal("20200.00")
+    assert totals.CLAIM_PAYMENT_AMOUNT == Decimal("12968.40")

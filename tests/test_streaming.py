@@ -5,7 +5,7 @@ from tests.helpers import CARRIER_COLUMNS, carrier_line, frame
 
 def test_stream_equals_batch_across_batches_and_restart(spark, scratch):
     rows = [carrier_line(LINE_NUM=str(i)) for i in range(1, 7)]
-    rows += [carrier_line(LINE_NUM="2"), carrier_line(LINE_NUM="3", BENE_ID=" -0001"), carrier_line(CLM_PMT_AMT="x")]
+    rows += [carrier_line(LINE_NUM="2"), carrier_line(LINE_NUM="3", BENE_ID="M5521"), carrier_line(CLM_PMT_AMT="x")]
     landing, silver, quarantine, ckpt = (f"{scratch}/{p}" for p in ("landing", "silver", "quarantine", "ckpt"))
     deliveries = [rows[:3], rows[3:6], rows[6:8], rows[8:]]
     schema = frame(spark, rows, CARRIER_COLUMNS).schema
