@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.session import new_run_dir
-from carelake.sources.lake import write_parquet
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -32,7 +31,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     small_batches(spark)
     path = f"{new_run_dir(spark, label)}/{label}"
-    write_parquet(df, path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
