@@ -64,17 +64,6 @@ class DoubleArray:
                 self.check[base + byte] = state
                 queue.append((base + byte, at, to, depth + 1))
 
-    def prefixes(self, text: bytes, at: int) -> Iterator[tuple[int, int]]:
-        """End and value of every key that begins at one place of the text, short ones first."""
-        base, check, value, state = self.base, self.check, self.value, 0
-        for end in range(at, len(text)):
-            child = base[state] + text[end]
-            if check[child] != state:
-                return
-            state = child
-            if value[state] >= 0:
-                yield end + 1, value[state]
-
 
 class Unigram:
     """Encodes and decodes with the pieces and scores of one vocabulary file."""
@@ -94,30 +83,41 @@ class Unigram:
         self.byte_of = {i: b for b, i in enumerate(self.byte_ids) if model.is_byte(i)}
         self.unknown = min(self.scores[i] for i in plain) - UNKNOWN_PENALTY
         self.trie = DoubleArray({self.pieces[i].encode(): i for i in plain})
+        self.longest = max(len(self.pieces[i].encode()) for i in plain)
         self.known: dict[str, bytes] = {}
 
     def split(self, word: str) -> list[int]:
         """Ids of the best split of a word; of equal ones, the one whose last pieces begin first."""
         text = word.encode("utf-8", "replace")
         size = len(text)
-        best: list[tuple[float, int, int] | None] = [None] * (size + 1)  # score, start and id of the last piece
-        best[0] = (0.0, 0, -1)
+        base, check, value, scores = self.trie.base, self.trie.check, self.trie.value, self.scores
+        best = [float("-inf")] * (size + 1)  # score of the best split up to here, start and id of its last piece
+        best[0] = 0.0
+        begin, last = [0] * (size + 1), [-1] * (size + 1)
         at = 0
         while at < size:
-            lead = text[at]
-            step = 1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4
-            so_far, whole_char = best[at][0], False
-            for end, piece in self.trie.prefixes(text, at):
-                score = so_far + self.scores[piece]
-                if best[end] is None or score > best[end][0]:
-                    best[end] = (score, at, piece)
-                whole_char |= end == at + step
-            if not whole_char and (best[at + step] is None or so_far + self.unknown > best[at + step][0]):
-                best[at + step] = (so_far + self.unknown, at, -1)
-            at += step
+            lead, so_far = text[at], best[at]
+            char_end = at + (1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
+            state, end, whole_char = 0, at, False
+            for byte in text[at:at + self.longest]:
+                child = base[state] + byte
+                if check[child] != state:
+                    break
+                state = child
+                end += 1
+                piece = value[state]
+                if piece >= 0:
+                    score = so_far + scores[piece]
+                    if score > best[end]:
+                        best[end], begin[end], last[end] = score, at, piece
+                    if end == char_end:
+                        whole_char = True
+            if not whole_char and so_far + self.unknown > best[char_end]:
+                best[char_end], begin[char_end], last[char_end] = so_far + self.unknown, at, -1
+            at = char_end
         ids, end = [], size
         while end:
-            _, start, piece = best[end]
+            start, piece = begin[end], last[end]
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[start:end])]
             end = start
         return ids[::-1]
@@ -131,19 +131,20 @@ class Unigram:
             self.known.clear()
         known, out = self.known, []
         for text in self.model.normalize(texts) if texts else []:
-            words = _WORDS.findall(text) if SPACE * 2 in text or text[:1] != SPACE else [
-                SPACE + w for w in text[1:].split(SPACE)]
+            if SPACE * 2 in text or text[:1] != SPACE:
+                out.append(b"".join(map(self._split, _WORDS.findall(text))))
+                continue
+            words = text[1:].split(SPACE)  # known words are kept without the mark before them
+            once = {}
             for word in set(words).difference(known):
-                if len(word) <= LONGEST_WORD:
-                    known[word] = self._split(word)
-            out.append(b"".join([known[w] if w in known else self._split(w) for w in words]))
+                (known if len(word) <= LONGEST_WORD else once)[word] = self._split(SPACE + word)
+            out.append(b"".join([once[w] if w in once else known[w] for w in words] if once
+                                else map(known.__getitem__, words)))
         return out
 
     def decode(self, ids: bytes) -> str:
         """Text of some ids; byte pieces are joined to characters, invalid bytes become U+FFFD."""
-        out = bytearray()
-        for i in np.frombuffer(ids, "<u4").tolist():
-            out += self._bytes[i]
+        out = b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
         return out.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
     @functools.cached_property
