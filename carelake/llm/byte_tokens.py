@@ -16,7 +16,7 @@ import numpy as np
 
 from carelake.llm.common import tokenizer_file
 
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 800_000
 LONGEST_WORD = 40
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 MARKS = ".,;:!?"
@@ -40,36 +40,52 @@ class ByteTokens:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}  # ids of " " + word
+        self.line_heads: dict[str, bytes] = {}  # ids of a word without the space
         self.marks: dict[str, bytes] = {"": b""}
+        self.line_break = self._encode(["\n"])[0]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def _letters(self, word: str) -> bytes:
-        """Ids of a space and letters, which the tokenizer merges as one unit."""
-        unit = (" " + word).encode().decode("latin-1").translate(_UNIT_CHARS)
+        """Ids of letters and a space before them, if any, which the tokenizer merges as one unit."""
+        unit = word.encode().decode("latin-1").translate(_UNIT_CHARS)
         return np.array([t.id for t in self.tokenizer.model.tokenize(unit)], "<u4").tobytes()
 
+    def _word(self, word: str, before: str, known: dict[str, bytes]) -> bytes | None:
+        """Ids of letters and the marks behind them, which are separate units; None for other words."""
+        letters = word.rstrip(MARKS)
+        if not letters.isalpha():
+            return None
+        ids = known.get(letters)
+        if ids is None:
+            ids = known[letters] = self._letters(before + letters)
+        marks = word[len(letters):]
+        if marks not in self.marks:
+            self.marks[marks] = self._encode([marks])[0]
+        return ids + self.marks[marks]
+
     def _learn(self, words: list[str]) -> None:
-        """Encode new words; letters and the marks behind them are separate units."""
+        """Encode new words; a line break between two words is a unit of its own."""
         rest = []
         for word in words:
-            letters = word.rstrip(MARKS)
-            if not letters.isalpha():
+            line, broken, following = word.partition("\n")
+            ids = self._word(line, " ", self.known)
+            if broken and ids is not None:
+                after = self._word(following, "", self.line_heads)
+                ids = None if after is None else ids + self.line_break + after
+            if ids is None:
                 rest.append(word)
-                continue
-            marks = word[len(letters):]
-            if marks not in self.marks:
-                self.marks[marks] = self._encode([marks])[0]
-            ids = self.known.get(letters) or self._letters(letters)
-            self.known[word] = ids + self.marks[marks]
+            else:
+                self.known[word] = ids
         self.known.update(zip(rest, self._encode([" " + w for w in rest])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text."""
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) + len(self.line_heads) > KNOWN_WORDS:
             self.known.clear()
+            self.line_heads.clear()
         words = [None if _SPACE_AFTER_SPACE.search(t) else t.split(" ") for t in texts]
         new = set()
         for w in words:
