@@ -39,6 +39,7 @@ class ByteTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}  # ids of " " + word
         self.line_heads: dict[str, bytes] = {}  # ids of a word without the space
         self.marks: dict[str, bytes] = {"": b""}
@@ -51,7 +52,7 @@ class ByteTokens:
     def _letters(self, word: str) -> bytes:
         """Ids of letters and a space before them, if any, which the tokenizer merges as one unit."""
         unit = word.encode().decode("latin-1").translate(_UNIT_CHARS)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(unit)], "<u4").tobytes()
+        return b"".join([self.id_bytes[t.id] for t in self.tokenizer.model.tokenize(unit)])
 
     def _word(self, word: str, before: str, known: dict[str, bytes]) -> bytes | None:
         """Ids of letters and the marks behind them, which are separate units; None for other words."""
