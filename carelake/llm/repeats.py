@@ -135,7 +135,8 @@ def remove_repeats(texts: DataFrame, text: str = "text", length: int = 200, whol
     runs = written(_runs(rows, length), "window-runs")
     # counts of anchors are written, too: Spark splits a frequent key only where it joins two tables, not their aggregates
     again = written(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
-    kinds = written(runs.join(again, "anchor").groupBy("run").agg(  # not by anchor: a frequent one is split over tasks
+    runs = written(runs.join(again, "anchor"), "runs-with-repeated-anchors")
+    kinds = written(runs.groupBy("run").agg(  # not by anchor: a frequent one is split over tasks
         F.min("anchor").alias("anchor"), F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows", "ahead")).alias("at")), "run-kinds")
     repeats = runs.join(kinds.where("copies > 1").select("run"), "run").select("row", "start", "windows")
     several = written(kinds.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors-of-several-runs")
