@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from carelake.llm.common import end_to_end, slices, table, written
 
 SAMPLE = 2000  # labelled texts that the text model is fitted on, at most
-JUDGED_BYTES = 500_000  # of text judged together
+JUDGED_BYTES = 500_000  # of short texts judged together
+STRETCH = 50_000  # strings looked up at a time, however long a text is
 BUCKETS = 1 << 16  # of hashed three-byte strings
 EVIDENCE_BYTES = 300.0  # neighbouring strings depend on each other: longer texts weigh like this many bytes
 LEAN = 10.0  # rows' worth of trust in the wider group
@@ -41,12 +42,17 @@ class TextModel:
         at = 0
         for part in slices(pa.RecordBatch.from_arrays([texts.cast(pa.binary())], ["text"]), "text", JUDGED_BYTES):
             data, limits = _folded(part.column("text").cast(pa.string()))
-            sums = np.zeros((len(data) + 1, len(self.languages)))
-            np.cumsum(self.logs[_buckets(data)], axis=0, out=sums[1:])
             begins, ends = limits[:-1], np.maximum(limits[1:] - 2, limits[:-1])  # strings that lie in one text
+            sums = np.zeros((len(part), len(self.languages)))
+            for low in range(0, len(data), STRETCH):
+                high = min(low + STRETCH, len(data))
+                so_far = np.zeros((high - low + 1, len(self.languages)))
+                np.cumsum(self.logs[_buckets(data[low:high + 2])[:high - low]], axis=0, out=so_far[1:])
+                met = slice(np.searchsorted(ends, low, "right"), np.searchsorted(begins, high))
+                sums[met] += so_far[np.clip(ends[met], low, high) - low] - so_far[np.clip(begins[met], low, high) - low]
             to = at + len(part)
             sizes[at:to] = ends - begins
-            means[at:to] = (sums[ends] - sums[begins]) / np.maximum(ends - begins, 1)[:, None]
+            means[at:to] = sums / np.maximum(ends - begins, 1)[:, None]
             at = to
         return means, sizes
 
