@@ -14,7 +14,7 @@ from carelake.session import new_run_dir
 
 def small_batches(spark: SparkSession) -> None:
     """Hand texts to Python a few megabytes at a time; a batch of long texts would not fit beside another otherwise."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,4 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.Re
         to = max(at + 1, int(np.searchsorted(limits, limits[at] + max_bytes, "right")) - 1)
         yield batch.slice(at, to - at)
         at = to
+    pa.default_memory_pool().release_unused()  # Python workers live on; what they hold is missing elsewhere

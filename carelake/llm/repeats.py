@@ -31,7 +31,7 @@ from carelake.llm.bucket_names import all_windows, refine, window_runs
 from carelake.llm.common import end_to_end, slices, table, written
 
 STEPS = (8, 1)  # windows of a part, step by step
-CHUNK = 1_000_000  # bytes of text handled at a time
+CHUNK = 500_000  # bytes of text handled at a time
 
 
 def _runs(rows: DataFrame, length: int) -> DataFrame:
