@@ -7,7 +7,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.session import new_run_dir
 
@@ -35,6 +37,32 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """The frame with a column of row numbers that are the same whenever it is evaluated.
+
+    ``monotonically_increasing_id`` alone follows the splits of a scan, which
+    depend on the cores present when it is planned. Rows of a Parquet table are
+    numbered by file, in order of path, and place in the file. Any other frame
+    is written together with its numbers.
+    """
+    plan = df._jdf.queryExecution().analyzed()
+    repeatable = plan.deterministic()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):  # these neither repeat nor combine rows
+        plan = plan.children().head()
+    if repeatable and plan.nodeName() == "LogicalRelation":
+        try:
+            source = df.metadataColumn("_metadata")
+            placed = df.select("*", source["file_path"].alias("__file"), source["row_index"].alias("__place"))
+        except AnalysisException:  # a format without places of rows
+            pass
+        else:
+            paths = sorted(r[0] for r in placed.select("__file").distinct().collect())
+            files = df.sparkSession.createDataFrame([(p, k << 40) for k, p in enumerate(paths)], "__file string, __before long")
+            return (placed.join(F.broadcast(files), "__file").withColumn(name, F.col("__before") + F.col("__place"))
+                    .drop("__file", "__place", "__before"))
+    return written(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.common import table, written
+from carelake.llm.common import numbered, table, written
 from carelake.llm.language import UNKNOWN, fit_text_model, identify
 from carelake.llm.packing import pack
 from carelake.llm.repeats import remove_repeats
@@ -25,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group whose fingerprints are linked, whatever its id."""
-    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    rows = numbered(docs, "__row")
     groups = near_duplicates(rows, key="__row", words_per_shingle=3, limit=3)
     return rows.join(groups.where("__row = component_id").select("__row"), "__row", "left_semi").select(*docs.columns)
 

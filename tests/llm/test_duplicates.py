@@ -6,8 +6,13 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
+from carelake.llm import common
 from carelake.llm.chunks import edited_fingerprints
 from carelake.llm.nearest import top_products
 from carelake.llm.repeats import remove_repeats
@@ -25,6 +30,30 @@ def _texts() -> list[str | None]:
     return [*out, *out[:4], out[0], "ab" * 400, "x" * 199, "x" * 201, passage[:205], "", None]
 
 
+@pytest.fixture()
+def changing_splits(spark, monkeypatch):
+    """Scans are split anew after every written table, as when executors come and go."""
+    setting, new_run_dir, sizes = "spark.sql.files.maxPartitionBytes", common.new_run_dir, iter(range(3_000, 10**6, 2_000))
+
+    def other_splits(*args):
+        spark.conf.set(setting, next(sizes))
+        return new_run_dir(*args)
+
+    monkeypatch.setattr(common, "new_run_dir", other_splits)
+    yield
+    spark.conf.unset(setting)
+
+
+def _stored(spark, scratch: str, texts: list[str | None]):
+    """The texts as documents in two files of many row groups."""
+    for part in (0, 1):
+        ids = list(range(part, len(texts), 2))
+        rows = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array([texts[k] for k in ids], pa.string()),
+                         "n_chars": pa.array([len(texts[k] or "") for k in ids], pa.int64())})
+        pq.write_table(rows, f"{scratch}/part-{part}.parquet", row_group_size=3)
+    return spark.read.parquet(scratch)
+
+
 def _without_repeats(texts: list[bytes], length: int) -> list[tuple[bytes, int, int]]:
     seen = Counter(t[k:k + length] for t in texts for k in range(len(t) - length + 1))
     out = []
@@ -72,6 +101,25 @@ def test_components_equal_brute_force(spark):
     assert near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_however_scans_are_split(spark, scratch, changing_splits):
+    chance = random.Random(8)
+    texts = [" ".join(str(chance.random()) for _ in range(40)) for _ in range(60)]
+    docs = _stored(spark, scratch, texts + texts[:20])
+    for given in (docs, docs.where("doc_id >= 0").repartition(3)):
+        left = corpus_pipeline.keep_one_of_near_duplicates(spark, given, "")
+        assert sorted(r.text for r in left.collect()) == sorted(texts)
+
+
+def test_row_numbers_are_unique_and_lasting(spark, scratch, changing_splits):
+    docs = _stored(spark, scratch, [str(k) * 300 for k in range(50)])
+    for given in (docs, docs.select("doc_id"), docs.select("doc_id", F.explode(F.array(F.lit(1), F.lit(2)))), docs.union(docs)):
+        rows = common.numbered(given, "number")
+        first = sorted(map(tuple, rows.select("number", "doc_id").collect()))
+        common.new_run_dir(spark, "unused")
+        assert sorted(map(tuple, rows.select("number", "doc_id").collect())) == first
+        assert rows.columns == [*given.columns, "number"] and len({n for n, _ in first}) == given.count()
+
+
 @pytest.mark.parametrize("assumed", [10, 10**7, 10**11])
 def test_any_plan_finds_every_link(spark, assumed):
     chance = random.Random(assumed)
