@@ -58,8 +58,8 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
         else:
             paths = sorted(r[0] for r in placed.select("__file").distinct().collect())
             files = df.sparkSession.createDataFrame([(p, k << 40) for k, p in enumerate(paths)], "__file string, __before long")
-            return (placed.join(F.broadcast(files), "__file").withColumn(name, F.col("__before") + F.col("__place"))
-                    .drop("__file", "__place", "__before"))
+            number = F.coalesce(F.col("__before") + F.col("__place"), F.lit(0))  # never null, so all joins can share one shuffle
+            return placed.join(F.broadcast(files), "__file").withColumn(name, number).drop("__file", "__place", "__before")
     return written(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
 
 

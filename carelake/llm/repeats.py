@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.llm.bucket_names import all_windows, refine, window_runs
-from carelake.llm.common import end_to_end, slices, table, written
+from carelake.llm.common import end_to_end, numbered, slices, table, written
 
 STEPS = (8, 1)  # windows of a part, step by step
 CHUNK = 500_000  # bytes of text handled at a time
@@ -130,8 +130,8 @@ def remove_repeats(texts: DataFrame, text: str = "text", length: int = 200, whol
     if length < 64:
         raise ValueError("strings of under 64 bytes are too short for the anchors")
     others = [F.col(c) for c in texts.columns if c != text]
-    rows = texts.select(F.monotonically_increasing_id().alias("row"), F.struct(*others).alias("key"),
-                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    rows = numbered(texts, "__row").select(F.col("__row").alias("row"), F.struct(*others).alias("key"),
+                                           F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     runs = written(_runs(rows, length), "window-runs")
     # counts of anchors are written, too: Spark splits a frequent key only where it joins two tables, not their aggregates
     again = written(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")

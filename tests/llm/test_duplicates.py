@@ -110,6 +110,13 @@ def test_one_of_each_group_stays_however_scans_are_split(spark, scratch, changin
         assert sorted(r.text for r in left.collect()) == sorted(texts)
 
 
+def test_repeats_are_cut_however_scans_are_split(spark, scratch, changing_splits):
+    texts = _texts()
+    left = remove_repeats(_stored(spark, scratch, texts))
+    got = {r["row"]["doc_id"]: (bytes(r.kept), r.n_removed, r.n_spans) for r in left.collect()}
+    assert [got[k] for k in range(len(texts))] == _without_repeats([(t or "").encode() for t in texts], 200)
+
+
 def test_row_numbers_are_unique_and_lasting(spark, scratch, changing_splits):
     docs = _stored(spark, scratch, [str(k) * 300 for k in range(50)])
     for given in (docs, docs.select("doc_id"), docs.select("doc_id", F.explode(F.array(F.lit(1), F.lit(2)))), docs.union(docs)):
