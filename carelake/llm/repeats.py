@@ -19,10 +19,12 @@ of all documents have needs no more memory or time than any other.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,8 @@ from carelake.llm.common import end_to_end, numbered, slices, table, written
 
 STEPS = (8, 1)  # windows of a part, step by step
 CHUNK = 500_000  # bytes of text handled at a time
+BLANK = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f"))
+WIDE_BLANK = re.compile("|".join("\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000").encode())
 
 
 def _runs(rows: DataFrame, length: int) -> DataFrame:
@@ -98,11 +102,40 @@ def _parts(texts: DataFrame, runs: DataFrame, length: int, size: int) -> DataFra
     return joined.mapInArrow(cut, "row long, start long, windows int, ahead int, core long, run long")
 
 
-def _cut(text: bytes, runs: list[dict], length: int, whole_characters: bool) -> tuple[bytes, int, int]:
+def _short_passages(rows: DataFrame, words: int, length: int) -> DataFrame:
+    """All strings of ``words`` whole words that take less than ``length`` bytes; ``name`` names their text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text", CHUNK):
+                yield passages(batch)
+
+    def passages(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, limits = end_to_end(batch.column("text"))
+        raw = data.tobytes()
+        solid = ~BLANK[np.frombuffer(WIDE_BLANK.sub(lambda blank: b" " * len(blank[0]), raw), np.uint8)]
+        edge = np.zeros(len(raw) + 1, bool)  # between two bytes: a word begins or ends here
+        edge[1:-1] = solid[1:] != solid[:-1]
+        edge[limits] = True
+        begins, ends = np.flatnonzero(edge[:-1] & solid), np.flatnonzero(edge[1:] & solid) + 1
+        begins, ends = begins[:max(0, len(begins) - words + 1)], ends[words - 1:]
+        document = np.searchsorted(limits, begins, "right") - 1
+        short = (ends <= limits[document + 1]) & (ends - begins < length)
+        begins, ends, document = begins[short], ends[short], document[short]
+        names = [xxhash.xxh64_intdigest(raw[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
+        return pa.RecordBatch.from_arrays(
+            [batch.column("row").take(pa.array(document)), pa.array(begins - limits[document]),
+             pa.array((ends - begins).astype(np.int32)), pa.array(np.array(names, np.uint64).view(np.int64))],
+            ["row", "start", "size", "name"])
+
+    return rows.select("row", "text").mapInArrow(run, "row long, start long, size int, name long")
+
+
+def _cut(text: bytes, repeats: list[dict], whole_characters: bool) -> tuple[bytes, int, int]:
     """What is left of a text, the bytes removed, and the number of removed stretches."""
     kept, at, removed, spans = [], 0, 0, 0
     merged: list[list[int]] = []
-    for begin, end in sorted((r["start"], r["start"] + r["windows"] + length - 1) for r in runs):
+    for begin, end in sorted((r["start"], r["start"] + r["size"]) for r in repeats):
         if merged and begin <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
@@ -118,7 +151,8 @@ def _cut(text: bytes, runs: list[dict], length: int, whole_characters: bool) ->
     return b"".join([*kept, text[at:]]), removed, spans
 
 
-def remove_repeats(texts: DataFrame, text: str = "text", length: int = 200, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(texts: DataFrame, text: str = "text", length: int = 200, whole_characters: bool = False,
+                   words: int | None = None) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts anywhere else.
 
     Strings are compared within texts, never across their limits, and on the
@@ -126,6 +160,8 @@ def remove_repeats(texts: DataFrame, text: str = "text", length: int = 200, whol
     Columns: ``row`` (a struct of all input columns but the text), ``kept``
     (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed stretches).
     With ``whole_characters``, a character that a stretch would cut in two stays.
+    With ``words``, strings of that many whole words (between white space) that
+    occur more than once go as well, however short they are.
     """
     if length < 64:
         raise ValueError("strings of under 64 bytes are too short for the anchors")
@@ -147,13 +183,18 @@ def remove_repeats(texts: DataFrame, text: str = "text", length: int = 200, whol
         met = parts.join(cores.where("n > 1"), "core")
         repeats = repeats.union(met.where("low = high").select("row", "start", "windows"))
         unclear = met.where("low <> high").select("row", "start", "windows", "ahead")
-    lists = repeats.groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    joined = rows.join(lists, "row", "left").select("row", "key", "text", "runs")
+    repeats = repeats.select("row", "start", (F.col("windows") + (length - 1)).alias("size"))
+    if words:
+        short = written(_short_passages(rows, words, length), "short-passages")
+        again = written(short.groupBy("name").count().where("count > 1").select("name"), "repeated-short-passages")
+        repeats = repeats.union(short.join(again, "name").select("row", "start", "size"))
+    lists = repeats.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("repeats"))
+    joined = rows.join(lists, "row", "left").select("row", "key", "text", "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("text").to_pylist()
-            done = [_cut(v, r or [], length, whole_characters) for v, r in zip(values, batch.column("runs").to_pylist())]
+            done = [_cut(v, r or [], whole_characters) for v, r in zip(values, batch.column("repeats").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array([d[0] for d in done], pa.binary()), pa.array([len(v) for v in values], pa.int64()),
                  pa.array([d[1] for d in done], pa.int64()), pa.array([d[2] for d in done], pa.int64())],

@@ -31,8 +31,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 200 bytes and more that occur more than once; whole characters stay whole."""
-    left = remove_repeats(docs, length=200, whole_characters=True)
+    """Cut strings of 200 bytes and more, or of over 50 words, that occur more than once; whole characters stay whole."""
+    left = remove_repeats(docs, length=200, whole_characters=True, words=51)
     text = F.col("kept").cast("string")
     return left.select("row.*", text.alias("text"), F.char_length(text).cast("long").alias("__chars")).withColumn(
         "n_chars", F.col("__chars")).select(*docs.columns)

@@ -117,6 +117,15 @@ def test_repeats_are_cut_however_scans_are_split(spark, scratch, changing_splits
     assert [got[k] for k in range(len(texts))] == _without_repeats([(t or "").encode() for t in texts], 200)
 
 
+def test_short_passages_of_many_words_are_cut(spark):
+    passage, fifty = " ".join(f"{k % 7}{'é' if k == 9 else 'a'}" for k in range(51)), "b " * 3 + " ".join(str(k) for k in range(47))
+    texts = [f"one\u00a0{passage} two", f"{passage}\nthree", f"x {fifty} y", f"z {fifty} w", "", None, "c " * 50, "four"]
+    docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_strings(spark, docs, "").collect()}
+    assert len(passage.encode()) < 200
+    assert left == dict(enumerate(["one\u00a0 two", "\nthree", *texts[2:5], "", *texts[6:]]))
+
+
 def test_row_numbers_are_unique_and_lasting(spark, scratch, changing_splits):
     docs = _stored(spark, scratch, [str(k) * 300 for k in range(50)])
     for given in (docs, docs.select("doc_id"), docs.select("doc_id", F.explode(F.array(F.lit(1), F.lit(2)))), docs.union(docs)):
