@@ -7,7 +7,7 @@ separator supplies it. Files therefore appear only when their job commits, on
 any store that Spark writes.
 
 The reader deals out byte ranges of the files. A task looks for the gzip magic
-in its range, accepts a place only if a WARC header can be decoded there, and
+in its range, accepts a place only if a WARC version line can be decoded there, and
 owns the records that start inside its range, to their end.
 """
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -28,6 +29,7 @@ from carelake.llm.common import slices, table
 from carelake.session import new_run_dir
 
 MAGIC = b"\x1f\x8b\x08"
+VERSION = re.compile(rb"WARC/\d+\.\d+\r\n")
 READ = 1 << 20  # bytes read at a time
 RANGE = 32 << 20  # bytes of a file that one task owns
 DATE = "1970-01-01T00:00:00Z"  # the tables carry no crawl date
@@ -93,11 +95,9 @@ def _open(path: str) -> pa.NativeFile:
     return store.open_input_file(inner)
 
 
-def _header(data: bytes) -> dict[str, str] | None:
-    """Header fields of the record that begins the data, or None if there is no whole WARC header."""
-    if not data.startswith(b"WARC/") or b"\r\n\r\n" not in data:
-        return None
-    lines = data.split(b"\r\n\r\n", 1)[0].decode("utf-8", "replace").split("\r\n")[1:]
+def _header(data: bytes) -> dict[str, str]:
+    """Fields of a WARC header without the empty line that ends it."""
+    lines = data.decode("utf-8", "replace").split("\r\n")[1:]
     return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
@@ -132,7 +132,7 @@ def records_in(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[dict
             return
         while len(data) - found < 65_536 and more():
             pass
-        if _header(_inflate(data[found:found + 65_536], 65_536)) is None:
+        if not VERSION.match(_inflate(data[found:found + 65_536], 32)):
             at += 1
             continue
         data, held = data[found:], at
@@ -144,8 +144,10 @@ def records_in(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[dict
             fed = len(data)
         at = held + len(data) - len(unpacker.unused_data)
         whole = b"".join(parts)
-        head = _header(whole)
-        begin = whole.index(b"\r\n\r\n") + 4
+        begin = whole.find(b"\r\n\r\n") + 4
+        if begin < 4:
+            raise ValueError(f"the header of the record at byte {at} has no end")
+        head = _header(whole[:begin - 4])
         yield head, whole[begin:begin + int(head["content-length"])]
 
 

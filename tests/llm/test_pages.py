@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
@@ -36,6 +37,14 @@ def test_archives_round_trip_in_small_ranges(spark, scratch):
     assert warc.member(b"x" * (1 << 24))[-1] == 0
 
 
+def test_archives_keep_pages_with_very_long_urls(spark, scratch):
+    url = "http://h.example/" + "é" * 40_000  # made up
+    pages = spark.createDataFrame([(1, url, "one"), (2, "http://h.example/", "two")], "page_id long, url string, html string")
+    got = {r.record_id: r for r in warc.read_warc(spark, warc.write_warc(pages, scratch + "/warc")).collect()}
+    assert {k: bytes(r.payload) for k, r in got.items()} == {"<urn:page:1>": b"one", "<urn:page:2>": b"two"}
+    assert unquote(got["<urn:page:1>"].url) == url
+
+
 def test_language_of_held_out_texts(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").where("lang IS NOT NULL AND length(text) > 30")
     seen, held_out = docs.where("doc_id % 2 = 0"), docs.where("doc_id % 2 = 1")
