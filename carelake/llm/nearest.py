@@ -52,10 +52,10 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10, key: str =
     A query isn't compared with vectors of its own key. Ties go to the smaller
     key. Vectors that are null or hold null or non-finite parts, and rows
     without a key, take no part; missing components count as zero. Repeated keys
-    count as vectors of their own. Columns: ``query_id``, ``rank``, key, ``score``.
+    count as vectors of their own, and as queries with ``k`` results each. Columns: ``query_id``, ``rank``, key, ``score``.
     """
     asked, stored = quantised(queries, key, vector, scale), quantised(vectors, key, vector, scale)
-    best = None
+    best, before = None, 0  # queries of earlier blocks
     parts = -(-asked.count() // QUERY_BLOCK)
     for part in range(parts):  # about QUERY_BLOCK queries each, however many there are
         block = asked.where(F.pmod(F.xxhash64("key", "weights"), F.lit(parts)) == part).collect()
@@ -68,7 +68,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10, key: str =
         if np.abs(weights).max(initial=0) > LARGEST_WEIGHT:
             raise ValueError(f"a weight is over {LARGEST_WEIGHT}; scores would not be exact")
 
-        def score(batches: Iterator[pa.RecordBatch], names=names, weights=weights) -> Iterator[pa.RecordBatch]:
+        def score(batches: Iterator[pa.RecordBatch], names=names, weights=weights, before=before) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for at in range(0, len(whole), VECTOR_BLOCK):
                     batch = whole.slice(at, VECTOR_BLOCK)
@@ -76,7 +76,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10, key: str =
                     order = np.argsort(own, kind="stable")
                     postings, size = _postings(batch.column("weights"))
                     out: list[tuple] = []
-                    for query, name in zip(weights, names.tolist()):
+                    for number, (query, name) in enumerate(zip(weights, names.tolist()), before):
                         scores = np.zeros(size, np.int64)
                         for term in np.flatnonzero(query[:len(postings)]).tolist():
                             rows, values = postings[term]
@@ -93,17 +93,18 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10, key: str =
                             above = np.flatnonzero(scores > least)
                             chosen = np.concatenate([above, np.flatnonzero(scores == least)[:k - len(above)]])
                             scores, others = scores[chosen], others[chosen]
-                        out.append((np.full(len(scores), name), others, scores))
+                        out.append((np.full(len(scores), number), np.full(len(scores), name), others, scores))
                     if out:
                         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
-                                                         ["query_id", "key", "score"])
+                                                         ["query", "query_id", "key", "score"])
 
-        found = stored.mapInArrow(score, "query_id long, key long, score long")
+        found = stored.mapInArrow(score, "query long, query_id long, key long, score long")
         best = found if best is None else best.unionByName(found)
+        before += len(block)
     if best is None:
-        best = stored.select(F.lit(0).cast("long").alias("query_id"), F.col("key").cast("long"),
+        best = stored.select(*(F.lit(0).cast("long").alias(c) for c in ("query", "query_id")), F.col("key").cast("long"),
                              F.lit(0).cast("long").alias("score")).where(F.lit(False))
-    ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "key"))
+    ranked = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "key"))
     return (best.withColumn("rank", ranked).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("key").alias(key), "score"))
 

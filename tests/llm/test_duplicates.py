@@ -183,3 +183,9 @@ def test_best_products_equal_brute_force(spark):
     got = top_products(rows.where("vec_id % 20 = 0 AND vec_id < 60"), rows)
     assert sorted(map(tuple, got.collect())) == expected
     assert top_products(rows.limit(0), rows).count() == 0 and top_products(rows, rows.limit(0)).count() == 0
+
+
+def test_equal_query_keys_have_results_of_their_own(spark):
+    rows = spark.createDataFrame([(k, [float(k), 1.0]) for k in (1, 1, 2, 3, 4, 5)], "vec_id long, embedding array<float>")
+    got = top_products(rows.where("vec_id = 1"), rows, k=3).collect()
+    assert sorted((r["rank"], r.vec_id) for r in got) == [(1, 5), (1, 5), (2, 4), (2, 4), (3, 3), (3, 3)]
