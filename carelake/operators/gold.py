@@ -166,6 +166,12 @@ def gate_passing_lines(lines: DataFrame) -> DataFrame:
     return lines.join(passing_line_keys(lines), ["CLAIM_KEY", "LINE_NUMBER"], "left_semi")
 
 
+def passing_line_values(lines: DataFrame) -> DataFrame:
+    """Claim type, provider, codes and line amounts of gate-passing lines."""
+    keys = line_key_groups(lines).filter(_passes()).select("CLAIM_KEY", "LINE_NUMBER", "CLAIM_TYPE", *LINE_VALUES)
+    return keys.join(conflict_screen(lines).filter("header_conflict").select("CLAIM_KEY"), "CLAIM_KEY", "left_anti")
+
+
 def dim_date(headers: DataFrame) -> DataFrame:
     """Every day from the earliest claim start to the latest claim end."""
     bounds = headers.agg(F.min("CLAIM_FROM_DATE").alias("start"), F.max("CLAIM_THRU_DATE").alias("end"))

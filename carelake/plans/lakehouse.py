@@ -52,8 +52,7 @@ def ingest_bronze_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every header is checked before any table is written.
     """
-    digests = {r["path"]: r["digest"] for r in file_digests(
-        spark, [table_path(data_dir, RAW_TABLES[t]) for t in CLAIM_TYPES]).collect()}
+    digests = file_digests(spark, [table_path(data_dir, RAW_TABLES[t]) for t in CLAIM_TYPES])
     frames = {}
     for t in CLAIM_TYPES:
         name = RAW_TABLES[t]

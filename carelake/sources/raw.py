@@ -56,15 +56,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_delivery(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read one delivery as all-text columns.
 
-    ``fmt='csv'`` reads pipe-delimited UTF-8 text with a header and fails on a
-    malformed row; no type is ever inferred.
+    ``fmt='csv'`` reads pipe-delimited UTF-8 text with a header; no type is ever
+    inferred. Values in quotes may hold separators, doubled quotes and line
+    breaks, so every file is read by one task; deliver large tables as folders
+    of files. A row with too many or too few fields, or a stray quote, fails
+    the reading of the whole delivery. Lines end in a line feed, or in a carriage
+    return and a line feed; with the latter, one return at the end of a value in
+    the last column can't be told from the line's and is dropped.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
         df = (spark.read.option("header", True).option("sep", "|")
-              .option("encoding", "UTF-8").option("mode", "FAILFAST")
-              .option("inferSchema", False).csv(path))
+              .option("encoding", "UTF-8").option("mode", "FAILFAST").option("inferSchema", False)
+              .option("multiLine", True).option("lineSep", "\n").option("quote", '"').option("escape", '"').option("maxColumns", 100_000)
+              .option("unescapedQuoteHandling", "RAISE_ERROR").option("enforceSchema", False).csv(path))
+        last = df.columns[-1]
+        if last.endswith("\r"):  # lines end in \r\n; quoted values keep theirs
+            df = df.withColumn(last, F.regexp_replace(F.col(f"`{last}`"), "\r$", "")).withColumnRenamed(last, last[:-1])
     else:
         raise ValueError(f"unsupported delivery format {fmt!r}")
     return df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])

@@ -1,28 +1,93 @@
-"""Pipe-delimited deliveries with a byte-order mark; the lines are made up."""
+"""Pipe-delimited deliveries and file digests; all lines, broken ones too, are made up."""
+
+import hashlib
 
 import pytest
 
-from carelake.sources.raw import CLAIM_TYPES, conform_header, read_delivery
-from tests.helpers import CARRIER_COLUMNS, carrier_line
+from carelake.plans import refresh as rf
+from carelake.plans.lakehouse import clean_lines
+from carelake.sources.digests import file_digests
+from carelake.sources.lake import path_exists
+from carelake.sources.raw import HeaderContractError, conform_header, read_delivery
+from tests.helpers import CARRIER_COLUMNS, INSTITUTIONAL_COLUMNS, carrier_line, frame, institutional_line
+
+ODD_VALUES = ['a|b', 'say "x"', '"', '""', '\\', 'back\\"slash', "tab\tend\t", "two\nlines", "win\r\nbreak", "\r", "007", " lead", "ÅΩ𝄞 ",
+              "|", "'", "#", "\\n", 'x"y|"\n"', ",;", "-"]
+
+
+def text_of(rows: list[dict], columns: list[str], end: str = "\n") -> str:
+    """Delimited text; a value is quoted where it needs to be."""
+    def field(v):
+        v = v or ""
+        return '"' + v.replace('"', '""') + '"' if set(v) & set('|"\r\n') else v
+    return end.join(["|".join(columns), *("|".join(field(r[c]) for c in columns) for r in rows), ""])
 
 
-def delivery(folder: str, last_line: str) -> str:
-    line = carrier_line()
-    path = f"{folder}/lines.csv"
-    with open(path, "w", encoding="utf-8-sig") as file:
-        file.write("\n".join(["|".join(CARRIER_COLUMNS), "|".join(line[c] for c in CARRIER_COLUMNS), last_line]))
+def put(path: str, text: str, mark: bool = False) -> str:
+    with open(path, "wb") as file:
+        file.write((b"\xef\xbb\xbf" if mark else b"") + text.encode())
     return path
 
 
-def test_text_is_kept_and_the_mark_dropped(spark, scratch):
-    carrier = next(t for t in CLAIM_TYPES if t.lower() == "carrier")
-    whole = "|".join(["x"] * len(CARRIER_COLUMNS))
-    found = conform_header(read_delivery(spark, delivery(scratch, whole), "csv"), carrier)
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_every_value_survives(spark, scratch, end):
+    rows = [carrier_line(CLM_ID=f"K-{k}", HCPCS_CD=v, BENE_ID=v) for k, v in enumerate(ODD_VALUES)]
+    path = put(f"{scratch}/lines.csv", text_of(rows, CARRIER_COLUMNS, end), mark=True)
+    found = conform_header(read_delivery(spark, path, "csv"), "carrier")
     assert found.columns == CARRIER_COLUMNS
-    assert [r.CLM_ID for r in found.collect()] == ["K-700", "x"]
-    assert found.first().BENE_ID == " M5521 "
+    assert {r.CLM_ID: (r.HCPCS_CD, r.BENE_ID) for r in found.collect()} == {r["CLM_ID"]: (r["HCPCS_CD"],) * 2 for r in rows}
+
+
+def test_text_and_parquet_give_the_same_silver(spark, scratch):
+    rows = [institutional_line(CLM_ID=f"H-{k}", HCPCS_CD=v) for k, v in enumerate(ODD_VALUES)]
+    spaced = text_of(rows, INSTITUTIONAL_COLUMNS).replace("BENE_ID|", " bene_id |", 1)
+    silver = rf.ingest(spark, {"inpatient": put(f"{scratch}/stays.csv", spaced)}, f"{scratch}/lake")
+    expected = clean_lines(frame(spark, rows, INSTITUTIONAL_COLUMNS), "inpatient").select(silver.columns)
+    assert sorted(map(str, silver.collect())) == sorted(map(str, expected.collect()))
+
+
+@pytest.mark.parametrize("last", ["|".join(["x"] * (len(INSTITUTIONAL_COLUMNS) + 1)), "only|two", '"never closed|x'])
+def test_a_malformed_delivery_is_refused_whole(spark, scratch, last):
+    good = text_of([institutional_line(CLM_ID=str(k)) for k in range(300)], INSTITUTIONAL_COLUMNS)
+    lake, path = f"{scratch}/lake", put(f"{scratch}/stays.csv", good + last)
+    before = rf.ingest(spark, {"inpatient": put(f"{scratch}/good.csv", good)}, lake)
+    with pytest.raises(rf.RefreshError, match="inpatient"):
+        rf.ingest(spark, {"inpatient": path}, lake)
+    assert before.count() == 300
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{lake}/bronze/inpatient").count() == 300
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{lake}/silver/inpatient").count() == 300
+
+
+def test_headers_are_checked_before_anything_is_written(spark, scratch):
+    paths = {"carrier": put(f"{scratch}/a.csv", text_of([carrier_line()], CARRIER_COLUMNS)),
+             "inpatient": put(f"{scratch}/b.csv", text_of([carrier_line()], CARRIER_COLUMNS))}
+    with pytest.raises(HeaderContractError, match="CLM_LINE_NUM"):
+        rf.ingest(spark, paths, f"{scratch}/lake")
+    assert not path_exists(spark, f"{scratch}/lake")
+
+
+def test_refresh_from_text_files(spark, scratch):
+    def deliver(payment):
+        rows = {"carrier": ([carrier_line(CLM_PMT_AMT=payment)], CARRIER_COLUMNS), "inpatient": ([institutional_line()], INSTITUTIONAL_COLUMNS),
+                "outpatient": ([institutional_line(CLM_ID="V-1")], INSTITUTIONAL_COLUMNS)}
+        return {s: put(f"{scratch}/{s}-{payment}.csv", text_of(r, c)) for s, (r, c) in rows.items()}
+
+    for payment, changed in (("5", {"carrier", "inpatient", "outpatient"}), ("6", {"carrier"})):
+        summary = rf.refresh(spark, deliver(payment), f"{scratch}/lake", fmt="csv").collect()
+        assert {r.source for r in summary if r.changed} == changed
+    paid = {r.CLAIM_KEY: int(r.CLAIM_PAYMENT_AMOUNT) for r in rf.current_gold(rf.Lake(spark, f"{scratch}/lake"))["fact_claim"].collect()}
+    assert paid["CARRIER-K-700"] == 6
 
 
-def test_a_line_with_missing_columns_fails(spark, scratch):
-    with pytest.raises(Exception, match="(?i)malformed"):
-        read_delivery(spark, delivery(scratch, "only|two"), "csv").collect()
+def test_digests_are_those_of_the_bytes(spark, scratch):
+    frame(spark, [carrier_line(LINE_NUM=str(k)) for k in range(5000)], CARRIER_COLUMNS).coalesce(1).write.parquet(f"{scratch}/one")
+    contents = {"end": b"a\nb\n", "no-end": b"a\nb", "two-ends": b"\n\n", "mark": b"\xef\xbb\xbfa|b\r\nc", "mark-end": b"\xef\xbb\xbfa\n",
+                "bytes": bytes(range(256)) * 9000, "long": b"x" * 3_000_000 + b"\n\x00", "nothing": b"", "packed.gz": bytes(range(200))}
+    for name, data in contents.items():
+        with open(f"{scratch}/{name}", "wb") as file:
+            file.write(data)
+    expected = {f"{scratch}/{n}": hashlib.sha256(d).hexdigest() for n, d in contents.items()}
+    import glob
+    with open(glob.glob(f"{scratch}/one/*.parquet")[0], "rb") as file:
+        expected[f"{scratch}/one"] = hashlib.sha256(file.read()).hexdigest()
+    assert file_digests(spark, list(expected)) == expected
