@@ -190,7 +190,10 @@ def policy_dimension(staging: DataFrame, existing: DataFrame | None, members: Da
 
 
 def fact_claim(staging: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Resolve the twelve dimension keys of every staging row."""
+    """Resolve the twelve dimension keys of every staging row and give it a key of its own.
+
+    The new keys are unique but leave gaps; they are settled when the fact is written.
+    """
     s = staging
     joined = (s.join(dims["Beneficiary"].select(F.col("BeneID").alias("BENE_ID"), "BeneficiaryKey"), "BENE_ID")
               .join(dims["Policy"].select(F.col("PolicyID").alias("POLICY_ID"), "PolicyKey"), "POLICY_ID")
@@ -206,7 +209,7 @@ def fact_claim(staging: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         lookup = F.broadcast(dates.select(F.col("FullDate").alias(column), F.col("DateKey").alias(role)))
         joined = joined.join(lookup, column, "inner" if required else "left")
     return joined.select(
-        F.lit(0).cast("bigint").alias("ClaimFactKey"),
+        (F.monotonically_increasing_id() + 1).alias("ClaimFactKey"),
         F.col("CLAIM_KEY").alias("ClaimKey"), F.col("CLAIM_ID").alias("ClaimID"), F.col("CLAIM_TYPE").alias("ClaimType"),
         "BeneficiaryKey", "PolicyKey", "PlanKey", "ProviderKey", "ClaimStatusKey", "DenialReasonKey",
         *DATE_ROLES.keys(),
@@ -232,12 +235,6 @@ def fact_claim(staging: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def number_facts(fact: DataFrame) -> DataFrame:
-    """Give every fact row a unique ``ClaimFactKey`` (dense, in claim key order)."""
-    keyed = dense_surrogates(fact.drop("ClaimFactKey"), "ClaimKey", "ClaimFactKey", 0)
-    return keyed.select("ClaimFactKey", *[c for c in fact.columns if c != "ClaimFactKey"])
-
-
 def reconcile_fact(staging: DataFrame, fact: DataFrame) -> DataFrame:
     """One row per problem between staging and the fact; empty when they reconcile."""
     counts = staging.agg(F.count(F.lit(1)).alias("s")).crossJoin(fact.agg(F.count(F.lit(1)).alias("f")))
@@ -342,28 +339,32 @@ def table_constraints(gold_fact: DataFrame, star_fact: DataFrame) -> DataFrame:
                                          "NON_NEGATIVE_AMOUNTS"]))
 
 
-def claim_overview(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The 35-column claim overview: every fact row with its dimension values."""
-    dates = dims["Date"]
-    sub = dates.select(F.col("DateKey").alias("SubmissionDateKey"), F.col("FullDate").alias("SubmissionDate"),
-                       F.col("CalendarYear").alias("SubmissionYear"), F.col("YearMonth").alias("SubmissionMonth"))
-    dec = dates.select(F.col("DateKey").alias("DecisionDateKey"), F.col("FullDate").alias("DecisionDate"))
-    pay = dates.select(F.col("DateKey").alias("PaymentDateKey"), F.col("FullDate").alias("PaymentDate"))
-    joined = (fact.join(dims["Beneficiary"].select("BeneficiaryKey", "BeneID"), "BeneficiaryKey")
-              .join(dims["Policy"].select("PolicyKey", "PolicyID"), "PolicyKey")
-              .join(F.broadcast(dims["Plan"].select("PlanKey", "PlanID")), "PlanKey")
-              .join(dims["Provider"].select("ProviderKey", "ProviderID"), "ProviderKey")
-              .join(F.broadcast(dims["ClaimStatus"].select("ClaimStatusKey", "ClaimStatus", "StatusGroup", "IsOpen")),
-                    "ClaimStatusKey")
-              .join(F.broadcast(dims["DenialReason"].select("DenialReasonKey", "DenialReason")), "DenialReasonKey", "left")
-              .join(F.broadcast(sub), "SubmissionDateKey")
-              .join(F.broadcast(dec), "DecisionDateKey", "left")
-              .join(F.broadcast(pay), "PaymentDateKey", "left"))
-    return joined.select(
-        "ClaimFactKey", "ClaimKey", "ClaimID", "ClaimType", "BeneID", "PolicyID", "PlanID", "ProviderID",
-        "ClaimStatus", "StatusGroup", "IsOpen", "DenialReason", "SubmissionDate", "DecisionDate", "PaymentDate",
-        "SubmissionYear", "SubmissionMonth", "PaymentStatus", "PreauthStatus", "ReviewPriority", "QueueName",
-        "AdjusterID", "BilledAmount", "EligibleAmount", "ApprovedAmount", "PaidAmount", "EstimatedLeakageAmount",
-        "TurnaroundDays", "SLATargetDays", "SLABreachFlag", "ManualReviewFlag", "DuplicateIndicator", "HighCostFlag",
-        "FraudAlertFlag", "ProviderRiskScore")
+OVERVIEW_COLUMNS = (
+    "ClaimFactKey", "ClaimKey", "ClaimID", "ClaimType", "BeneID", "PolicyID", "PlanID", "ProviderID",
+    "ClaimStatus", "StatusGroup", "IsOpen", "DenialReason", "SubmissionDate", "DecisionDate", "PaymentDate",
+    "SubmissionYear", "SubmissionMonth", "PaymentStatus", "PreauthStatus", "ReviewPriority", "QueueName",
+    "AdjusterID", "BilledAmount", "EligibleAmount", "ApprovedAmount", "PaidAmount", "EstimatedLeakageAmount",
+    "TurnaroundDays", "SLATargetDays", "SLABreachFlag", "ManualReviewFlag", "DuplicateIndicator", "HighCostFlag",
+    "FraudAlertFlag", "ProviderRiskScore")
+
 
+def claim_overview(fact: DataFrame, dims: dict[str, DataFrame], columns: tuple[str, ...] = OVERVIEW_COLUMNS) -> DataFrame:
+    """Every fact row with its dimension values, by default in 35 columns.
+
+    Only dimensions that give one of ``columns`` are joined. The load has
+    checked that every key has its dimension row, so no join loses a claim.
+    """
+    def dated(key: str, names: dict[str, str]) -> tuple[DataFrame, str]:
+        return F.broadcast(dims["Date"].select(F.col("DateKey").alias(key), *[F.col(c).alias(n) for n, c in names.items()])), key
+
+    lookups = [(dims[name].select(f"{name}Key", value), f"{name}Key") for name, value in
+               (("Beneficiary", "BeneID"), ("Policy", "PolicyID"), ("Provider", "ProviderID"))]
+    lookups += [(F.broadcast(dims[name].select(f"{name}Key", *values)), f"{name}Key") for name, values in
+                (("Plan", ["PlanID"]), ("ClaimStatus", ["ClaimStatus", "StatusGroup", "IsOpen"]), ("DenialReason", ["DenialReason"]))]
+    lookups += [dated("SubmissionDateKey", {"SubmissionDate": "FullDate", "SubmissionYear": "CalendarYear", "SubmissionMonth": "YearMonth"}),
+                dated("DecisionDateKey", {"DecisionDate": "FullDate"}), dated("PaymentDateKey", {"PaymentDate": "FullDate"})]
+    joined = fact
+    for values, key in lookups:
+        if not set(columns).isdisjoint(values.columns):
+            joined = joined.join(values, key, "left")
+    return joined.select(*columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelake.operators import adjudication as adj
 from carelake.operators.percentile import approx_group_percentile, exact_group_percentile
 from carelake.operators.profiling import profile_typed_columns as profile_typed
+from carelake.operators.reporting import claim_ageing
 from carelake.plans.operations_jobs import first_seen_frame
 from carelake.session import new_run_dir
 from carelake.sources.lake import roundtrip, write_parquet
@@ -31,6 +32,17 @@ def priced_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return roundtrip(spark, priced, f"{new_run_dir(spark, 'priced')}/priced")
 
 
+def adjudicated_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims with their workflow facts, before any rule."""
+    return adj.adjudicated_claims(first_seen_frame(spark, data_dir), read_table(spark, data_dir, FACTS_TABLE))
+
+
+def billed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, type and billed amount of each claim, written because a threshold reads them several times."""
+    billed = adj.billed_amount(adjudicated_claims(spark, data_dir)).select("CLAIM_KEY", "CLAIM_TYPE", "BILLED_AMOUNT")
+    return roundtrip(spark, billed, f"{new_run_dir(spark, 'billed')}/billed")
+
+
 def cost_thresholds(priced: DataFrame) -> DataFrame:
     """Exact 97th percentile of billed amounts per claim type."""
     return exact_group_percentile(priced, "CLAIM_TYPE", "BILLED_AMOUNT", adj.HIGH_COST_QUANTILE)
@@ -53,12 +65,13 @@ def operations_frame(spark: SparkSession, data_dir: str, analysis_date=None) ->
 
 def assign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy, plan and plan rates of each adjudicated claim."""
-    return priced_claims(spark, data_dir).select("CLAIM_KEY", "POLICY_ID", "PLAN_ID", "DEDUCTIBLE_RATE", "COPAY_RATE")
+    return adj.assign_plan(adjudicated_claims(spark, data_dir)).select(
+        "CLAIM_KEY", "POLICY_ID", "PLAN_ID", "DEDUCTIBLE_RATE", "COPAY_RATE")
 
 
 def billed_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed amount of each adjudicated claim."""
-    return priced_claims(spark, data_dir).select("CLAIM_KEY", "BILLED_AMOUNT")
+    return adj.billed_amount(adjudicated_claims(spark, data_dir)).select("CLAIM_KEY", "BILLED_AMOUNT")
 
 
 def provider_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +82,14 @@ def provider_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_cost_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact per-type 97th-percentile threshold and high-cost flag of each claim."""
-    priced = priced_claims(spark, data_dir)
-    return adj.high_cost_flag(priced, cost_thresholds(priced)).select(
+    billed = billed_claims(spark, data_dir)
+    return adj.high_cost_flag(billed, cost_thresholds(billed)).select(
         "CLAIM_KEY", "CLAIM_TYPE", "HIGH_COST_THRESHOLD", "HIGH_COST_FLAG")
 
 
 def high_cost_flag_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate per-type threshold and the count of claims reaching it."""
-    priced = priced_claims(spark, data_dir)
+    priced = billed_claims(spark, data_dir)
     thresholds = approx_group_percentile(priced, "CLAIM_TYPE", "BILLED_AMOUNT", 0.97)
     flagged = priced.join(F.broadcast(thresholds.select("CLAIM_TYPE", "percentile")), "CLAIM_TYPE")
     return flagged.groupBy("CLAIM_TYPE").agg(
@@ -97,7 +110,7 @@ def denial_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible, deductible, copay, net and non-payable amounts of each claim."""
-    return adj.cost_sharing(priced_claims(spark, data_dir)).select(
+    return adj.cost_sharing(adj.billed_amount(adj.assign_plan(adjudicated_claims(spark, data_dir)))).select(
         "CLAIM_KEY", "ELIGIBLE_AMOUNT", "DEDUCTIBLE_AMOUNT", "COPAY_AMOUNT", "NET_AMOUNT", "NON_PAYABLE_AMOUNT")
 
 
@@ -113,6 +126,12 @@ def workflow_dates(spark: SparkSession, data_dir: str, analysis_date=None) -> Da
         "CLAIM_KEY", "SUBMISSION_DATE", "DECISION_DATE", "PAYMENT_DATE", "ANALYSIS_DATE")
 
 
+def workflow_dates_supplied(spark: SparkSession, data_dir: str, analysis_date: str = "2023-03-10") -> DataFrame:
+    """Workflow dates and the age of open claims as of a given day."""
+    aged = claim_ageing(decided_claims(spark, data_dir, analysis_date), analysis_date)
+    return aged.select("CLAIM_KEY", "SUBMISSION_DATE", "DECISION_DATE", "PAYMENT_DATE", "ANALYSIS_DATE", "OPEN_CLAIM_AGE_DAYS", "CLAIM_AGE_BUCKET")
+
+
 def sla_breach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnaround, target and breach flag of each claim."""
     return decided_claims(spark, data_dir).select("CLAIM_KEY", "TURNAROUND_DAYS", "SLA_TARGET_DAYS", "SLA_BREACH_FLAG")

@@ -104,7 +104,7 @@ def load_dimensions(wh: Warehouse, staging: DataFrame) -> dict[str, DataFrame]:
 
 def load_fact(wh: Warehouse, staging: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Full reload of the claim fact; fails (previous fact kept) if any staging row is lost."""
-    path = wh.stage("Claim", star.number_facts(star.fact_claim(staging, dims)))
+    path = wh.stage("Claim", star.fact_claim(staging, dims))
     fact = wh.spark.read.parquet(path)
     expected, got = staging.count(), fact.count()
     if expected != got:
