@@ -1,111 +1,148 @@
 """Byte-level token ids of whole texts, with known words looked up instead of encoded again.
 
-The tokenizer never joins a space with what stands before it, so a text in
-which no space follows white space can be cut before every space and each word
-encoded by itself. Words that were seen before come from a bounded table kept
-by the Python worker; other texts are encoded whole.
+The tokenizer never joins a space or line break with what stands before it, nor
+marks behind a word with the word. All texts of a batch are cut there, each
+different piece is looked up once, and numpy puts the ids of all pieces in
+place. A worker keeps the pieces it meets most; all others are encoded when
+they come.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-import re
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 
-from carelake.llm.common import tokenizer_file
+from carelake.llm.common import end_to_end, tokenizer_file
 
-KNOWN_WORDS = 800_000
-LONGEST_WORD = 40
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
-MARKS = ".,;:!?"
+KNOWN_PIECES = 300_000
+LONGEST_KNOWN = 40
+WHITE, SPACE, BREAK, OTHER, LETTER, MARK = range(6)
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[[*range(9, 14), *range(28, 32)]] = WHITE
+KINDS[0x20], KINDS[0x0A] = SPACE, BREAK
+KINDS[[*range(65, 91), *range(97, 123)]] = LETTER
+KINDS[[*b".,;:!?"]] = MARK
 
-
-def _unit_chars() -> dict[int, int]:
+def _unit_chars() -> dict[int, str]:
     """The character that stands for each byte in the vocabulary: printable ones for themselves, others from 256 on."""
     own = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    return {b: b for b in own} | {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in own)}
+    return {b: chr(b) for b in own} | {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in own)}
 
 
 _UNIT_CHARS = _unit_chars()
+WHITE_CHARS = "\u0085                 　"
+
+
+def _code(chars: np.ndarray) -> np.ndarray:
+    """Three bytes as one number; only the first two count for characters of two bytes."""
+    first, second, third = (chars[..., k].astype(np.int64) for k in range(3))
+    return first << 16 | second << 8 | np.where(first < 0xE0, 0, third)
+
+
+_WHITE_CODES = _code(np.array([[*c.encode().ljust(3, b"\0")] for c in WHITE_CHARS]))
+
+
+def cuts(data: np.ndarray) -> np.ndarray:
+    """Where the tokenizer is sure to begin a new token, whatever the texts."""
+    kinds = np.concatenate([KINDS[data], [WHITE, WHITE]])
+    lead = np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3)))
+    if len(lead):
+        following = np.concatenate([data, [0, 0]])
+        found = lead[np.isin(_code(np.stack([following[lead], following[lead + 1], following[lead + 2]], -1)), _WHITE_CODES)]
+        for k in range(3):
+            kinds[found + k] = WHITE  # also the byte behind a character of two, which only saves a cut
+    kinds = kinds[:-1]
+    solid, gap = kinds >= OTHER, (kinds == SPACE) | (kinds == BREAK)
+    out = np.zeros(len(data), bool)
+    out[1:] = gap[1:-1] & solid[:-2]
+    out[2:] |= solid[2:-1] & (kinds[1:-2] == BREAK) & solid[:-3]
+    out[1:] |= (kinds[1:-1] == MARK) & (kinds[:-2] == LETTER) & gap[2:]
+    return out
 
 
 class ByteTokens:
-    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer library gives them."""
+    """Encodes texts to unsigned 32-bit ids, as the tokenizer library gives them."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.known: dict[str, bytes] = {}  # ids of " " + word
-        self.line_heads: dict[str, bytes] = {}  # ids of a word without the space
-        self.marks: dict[str, bytes] = {"": b""}
-        self.line_break = self._encode(["\n"])[0]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _letters(self, word: str) -> bytes:
-        """Ids of letters and a space before them, if any, which the tokenizer merges as one unit."""
-        unit = word.encode().decode("latin-1").translate(_UNIT_CHARS)
-        return b"".join([self.id_bytes[t.id] for t in self.tokenizer.model.tokenize(unit)])
-
-    def _word(self, word: str, before: str, known: dict[str, bytes]) -> bytes | None:
-        """Ids of letters and the marks behind them, which are separate units; None for other words."""
-        letters = word.rstrip(MARKS)
-        if not letters.isalpha():
-            return None
-        ids = known.get(letters)
-        if ids is None:
-            ids = known[letters] = self._letters(before + letters)
-        marks = word[len(letters):]
-        if marks not in self.marks:
-            self.marks[marks] = self._encode([marks])[0]
-        return ids + self.marks[marks]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words; a line break between two words is a unit of its own."""
-        rest = []
-        for word in words:
-            line, broken, following = word.partition("\n")
-            ids = self._word(line, " ", self.known)
-            if broken and ids is not None:
-                after = self._word(following, "", self.line_heads)
-                ids = None if after is None else ids + self.line_break + after
-            if ids is None:
-                rest.append(word)
-            else:
-                self.known[word] = ids
-        self.known.update(zip(rest, self._encode([" " + w for w in rest])))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text."""
-        if len(self.known) + len(self.line_heads) > KNOWN_WORDS:
-            self.known.clear()
-            self.line_heads.clear()
-        words = [None if _SPACE_AFTER_SPACE.search(t) else t.split(" ") for t in texts]
-        new = set()
-        for w in words:
-            if w:
-                new.update(w[1:])
-        new.difference_update(self.known)
-        long = {w for w in new if len(w) > LONGEST_WORD}
-        self._learn(list(new - long))
-        once = dict(zip(long, self._encode([" " + w for w in long]))) if long else {}
-        whole = iter(self._encode([t if w is None else w[0] for t, w in zip(texts, words)]))
-        known, out = self.known, []
-        for w, first in zip(words, whole):
-            if w is None:
-                out.append(first)
-            elif once and not once.keys().isdisjoint(w):
-                out.append(first + b"".join([once[x] if x in once else known[x] for x in w[1:]]))
-            else:
-                out.append(first + b"".join(map(known.__getitem__, w[1:])))
-        return out
+        self.zero = self.tokenizer.token_to_id(_UNIT_CHARS[0])
+        self.known: dict[bytes, int] = {}  # number of each kept piece
+        self.ids = np.zeros(0, np.uint32)  # ids of all kept pieces end to end,
+        self.limits = np.zeros(1, np.int64)  # where each ends,
+        self.uses = np.zeros(0, np.int64)  # and how often it came
+
+    def _letters(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids end to end and their number for words of letters, with or without a space before them.
+
+        The words are merged in one run. The zero byte between them is never
+        merged with a letter or space.
+        """
+        ids = np.zeros(0, np.uint32)
+        for at in range(0, len(texts), 500):
+            units = "\0".join([*texts[at:at + 500], ""]).encode().decode("latin-1").translate(_UNIT_CHARS)
+            ids = np.concatenate([ids, np.array([t.id for t in self.tokenizer.model.tokenize(units)], np.uint32)])
+        ends = np.flatnonzero(ids == self.zero)
+        return ids[ids != self.zero], np.diff(ends, prepend=-1) - 1
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        texts = [p.decode() for p in pieces]
+        plain = [t.removeprefix(" ").isalpha() for t in texts]
+        words, rest = ([k for k, is_plain in enumerate(plain) if is_plain == wanted] for wanted in (True, False))
+        ids, sizes = self._letters([texts[k] for k in words])
+        others = [x.ids for x in self.tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False)]
+        self.known.update(zip([pieces[k] for k in words + rest], range(len(self.uses), len(self.uses) + len(pieces))))
+        self.ids = np.concatenate([self.ids, ids, *(np.array(x, np.uint32) for x in others)])
+        self.limits = np.concatenate([self.limits, self.limits[-1] + np.cumsum([*sizes, *map(len, others)], dtype=np.int64)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(pieces), np.int64)])
+
+    def _gather(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces in the given order, and where each piece ends."""
+        starts, sizes = self.limits[numbers], self.limits[numbers + 1] - self.limits[numbers]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], ends
+
+    def _keep(self, numbers: np.ndarray) -> None:
+        """Forget all pieces but the given ones."""
+        names = list(self.known)
+        ids, ends = self._gather(numbers)
+        self.known = {names[k]: n for n, k in enumerate(numbers.tolist())}
+        self.ids, self.limits, self.uses = ids, np.concatenate([[0], ends]), self.uses[numbers]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the limits of each text's; null counts as empty."""
+        data, ends = end_to_end(texts)
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(ends), np.int64)
+        begins = cuts(data)
+        begins[ends[:-1][ends[:-1] < len(data)]] = True
+        at = np.append(np.flatnonzero(begins), len(data))
+        pieces = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        if len(self.known) > KNOWN_PIECES:
+            self._keep(np.sort(np.argsort(-self.uses, kind="stable")[:KNOWN_PIECES // 2]))
+            self.uses //= 2
+        numbers = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
+        missing = np.flatnonzero(numbers < 0)
+        new = [names[k] for k in missing.tolist()]
+        self._learn([p for p in new if len(p) <= LONGEST_KNOWN])
+        before, long = len(self.uses), [p for p in new if len(p) > LONGEST_KNOWN]
+        self._learn(long)
+        which = pieces.indices.to_numpy()
+        numbers[missing] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
+        self.uses[numbers] += np.bincount(which, minlength=len(names))
+        ids, upto = self._gather(numbers[which])
+        for piece in long:
+            del self.known[piece]
+        self.limits, self.uses = self.limits[:before + 1], self.uses[:before]
+        self.ids = self.ids[:self.limits[-1]]
+        return ids, np.concatenate([[0], upto])[np.searchsorted(at, ends)]
 
 
 @functools.lru_cache(maxsize=2)

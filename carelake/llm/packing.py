@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.byte_tokens import byte_tokens
-from carelake.llm.common import slices, small_batches, table, texts_of
+from carelake.llm.common import slices, small_batches, table
 
 POOL = 1024  # examples that compete for the room of a sequence
 
@@ -131,14 +131,14 @@ def pack(examples: DataFrame, key: str = "doc_id", text: str = "text", prompt: s
 
         for whole in batches:
             key_type = whole.column("key").type
-            for batch in slices(whole, "text", 2_000_000):
-                prompts = batch.column("prompt")
-                asked = encoder.encode(texts_of(prompts)) if prompts.null_count < len(batch) else [b""] * len(batch)
-                for name, before, ids in zip(batch.column("key").to_pylist(), asked,
-                                             encoder.encode(texts_of(batch.column("text")))):
-                    ids = before + ids + end
-                    packer.add((name, ids), len(ids) // 4, len(before) // 4)
-                yield from filled(POOL)
+            for batch in slices(whole, "text", 4_000_000):
+                (asked, upto), (ids, ends) = (encoder.encode(batch.column(c)) for c in ("prompt", "text"))
+                for k, name in enumerate(batch.column("key").to_pylist()):
+                    before = asked[upto[k]:upto[k + 1]].tobytes()
+                    example = before + ids[ends[k]:ends[k + 1]].tobytes() + end
+                    packer.add((name, example), len(example) // 4, len(before) // 4)
+                    if len(packer.name) == 2 * POOL:
+                        yield from filled(POOL)
         if packer.name:
             yield from filled(1)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.byte_tokens import byte_tokens
-from carelake.llm.common import slices, table, texts_of, written
+from carelake.llm.common import slices, table, written
 from carelake.session import new_run_dir
 
 LONGEST_CODE = 20
@@ -123,20 +123,21 @@ def write_token_files(texts: DataFrame, path: str, key: str = "doc_id", text: st
     spark = texts.sparkSession
     rows = texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = byte_tokens(tokenizer, folder), TaskContext.get().partitionId(), 0
         for whole in batches:
-            for batch in slices(whole, "text", 2_000_000):
-                ids = [x + end for x in encoder.encode(texts_of(batch.column("text")))]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                limits = before + np.concatenate([[0], np.cumsum(sizes)])
+            for batch in slices(whole, "text", 4_000_000):
+                found, own = encoder.encode(batch.column("text"))
+                ids = np.insert(found, own[1:], end_id).astype("<u4")
+                own += np.arange(len(own))
+                sizes, limits = np.diff(own), before + own
                 before = int(limits[-1])
                 # the ids' four bytes lie in planes of their own, which compress well
-                planes = [np.frombuffer(x, np.uint8).reshape(-1, 4).T.tobytes() for x in ids]
+                bytes_of = ids.view(np.uint8).reshape(-1, 4)
+                planes = [bytes_of[a:b].T.tobytes() for a, b in zip(own[:-1].tolist(), own[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key"), pa.array([part] * len(ids), pa.int32()), pa.array(limits[:-1]),
+                    [batch.column("key"), pa.array([part] * len(planes), pa.int32()), pa.array(limits[:-1]),
                      pa.array(sizes), pa.array(planes, pa.binary())], ["key", "part", "before", "size", "planes"])
 
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key")

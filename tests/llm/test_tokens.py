@@ -7,8 +7,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+import carelake.llm.byte_tokens as byte_tokens_module
 from carelake.llm.byte_tokens import byte_tokens
 from carelake.llm.merge_counts import count_tokens
 from carelake.llm.packing import Limits, Packer, pack
@@ -114,3 +116,24 @@ def test_packing_keeps_all_limits():
             assert at == placed[name]
             placed[name] += n
     assert placed == {name: size for name, (size, _) in sizes.items()}
+
+
+def test_cut_texts_have_the_library_s_ids(monkeypatch):
+    """Odd spacing, marks and white space of several scripts, with few pieces kept; the texts are made up."""
+    monkeypatch.setattr(byte_tokens_module, "KNOWN_PIECES", 500)
+    chance, encoder = random.Random(1), byte_tokens_module.ByteTokens(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    parts = ["a", "B", "é", "ß", "中", " ", " ", "\n", "\t", ".", ",", "'s", "don't", "12", " the", "　", "\r", "\x1c", "🙂", "<|endoftext|>",
+             " ", "\u0085", "\x00", "Â", "w" * 50]
+    for _ in range(20):
+        texts = ["".join(chance.choice(parts) for _ in range(chance.randrange(30))) for _ in range(200)] + [None, ""]
+        ids, limits = encoder.encode(pa.array(texts, pa.string()))
+        for text, start, end in zip(texts, limits, limits[1:]):
+            assert ids[start:end].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_many_short_examples_take_no_longer_each(spark):
+    """Examples compete in a pool of bounded size, however many a batch holds."""
+    texts = spark.range(30_000).selectExpr("id AS doc_id", "concat('hm ', id) AS text").coalesce(1)
+    pieces = pack(texts).select("doc_id", "length", "sequence_id").toPandas()
+    room = pieces.groupby("sequence_id").length.sum()
+    assert pieces.doc_id.nunique() == 30_000 and (room > 2000).mean() > 0.9
