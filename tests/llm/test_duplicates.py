@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 from collections import Counter
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from carelake.llm import common
+from carelake.llm import common, nearest
 from carelake.llm.chunks import edited_fingerprints
 from carelake.llm.nearest import top_products
 from carelake.llm.repeats import remove_repeats
@@ -189,3 +190,17 @@ def test_equal_query_keys_have_results_of_their_own(spark):
     rows = spark.createDataFrame([(k, [float(k), 1.0]) for k in (1, 1, 2, 3, 4, 5)], "vec_id long, embedding array<float>")
     got = top_products(rows.where("vec_id = 1"), rows, k=3).collect()
     assert sorted((r["rank"], r.vec_id) for r in got) == [(1, 5), (1, 5), (2, 4), (2, 4), (3, 3), (3, 3)]
+
+
+def test_large_components_have_exact_scores(spark, monkeypatch):
+    """Components of very different size, with queries in several blocks, against Python's integers."""
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", 4)
+    chance, sizes = random.Random(6), [1.0, 70_000.0, 1e6, 1e6, 3e12]
+    vectors = {k: [chance.uniform(-1, 1) * chance.choice(sizes[:2 + k % 4]) for _ in range(6)] for k in range(60)}
+    rows = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    whole = {k: [math.floor(1024 * x) for x in v] for k, v in vectors.items()}
+    expected = set()
+    for query in range(0, 60, 5):
+        scores = sorted((-sum(a * b for a, b in zip(whole[query], whole[k])), k) for k in whole if k != query)
+        expected |= {(query, rank, k, max(-2 ** 63, min(2 ** 63 - 1, -s))) for rank, (s, k) in enumerate(scores[:3], 1)}
+    assert {tuple(r) for r in top_products(rows.where("vec_id % 5 = 0"), rows, k=3).collect()} == expected
