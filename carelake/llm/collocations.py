@@ -24,6 +24,7 @@ from carelake.llm.common import table, written
 
 CHUNK = 8_000_000  # bytes of text counted together
 TILE = 512  # words on each side of a tile
+RANKED_PARTS = 32
 FILTER_BITS = 1 << 26  # 8 MB, whatever the number of phrases
 
 WORD, SPACE, END = 0, 1, 2
@@ -248,8 +249,11 @@ def collocations(documents: DataFrame, group: str = "lang", text: str = "text",
                .groupBy("grp", part(F.col("at"), F.col("length")).alias("phrase")).agg(F.max("a").alias("held")))
     kept = (scored.join(holders, ["grp", "phrase"], "left")
             .where(F.col("held").isNull() | (F.col("held") * 100 < F.col("cut.a") * inside)))
-    ranked = F.row_number().over(Window.partitionBy("grp").orderBy(F.desc("cut.score"), F.desc("cut.a"), "phrase"))
-    return (kept.withColumn("rank", ranked).where(F.col("rank") <= best)
+    order = (F.desc("cut.score"), F.desc("cut.a"), "phrase")
+    part_rank, rank = (F.row_number().over(Window.partitionBy("grp", *parts).orderBy(*order))
+                       for parts in ([F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))], []))
+    return (kept.withColumn("rank", part_rank).where(F.col("rank") <= best)  # so no task ranks more than RANKED_PARTS times best
+            .withColumn("rank", rank).where(F.col("rank") <= best)
             .join(found.where("size = 0").select("grp", F.col("n").alias("total")), "grp")
             .select(F.col("grp").alias(group), "rank", "phrase", "cut.a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score"))
 
