@@ -18,7 +18,7 @@ import pyarrow as pa
 
 from carelake.llm.common import end_to_end, tokenizer_file
 
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 450_000
 LONGEST_KNOWN = 40
 WHITE, SPACE, BREAK, OTHER, LETTER, MARK = range(6)
 KINDS = np.full(256, OTHER, np.uint8)
@@ -126,7 +126,7 @@ class ByteTokens:
         pieces = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
         names = pieces.dictionary.to_pylist()
         if len(self.known) > KNOWN_PIECES:
-            self._keep(np.sort(np.argsort(-self.uses, kind="stable")[:KNOWN_PIECES // 2]))
+            self._keep(np.sort(np.argsort(-self.uses, kind="stable")[:KNOWN_PIECES * 2 // 3]))
             self.uses //= 2
         numbers = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
         missing = np.flatnonzero(numbers < 0)

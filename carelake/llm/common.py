@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
 
@@ -81,6 +82,14 @@ def end_to_end(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, limits - limits[0]
 
 
+def give_back_memory() -> None:
+    """Return unused memory to the system: Python workers live on, and what they hold is missing elsewhere."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows with about ``max_bytes`` of text each."""
     _, limits = end_to_end(batch.column(column))
@@ -89,4 +98,4 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.Re
         to = max(at + 1, int(np.searchsorted(limits, limits[at] + max_bytes, "right")) - 1)
         yield batch.slice(at, to - at)
         at = to
-    pa.default_memory_pool().release_unused()  # Python workers live on; what they hold is missing elsewhere
+    give_back_memory()
