@@ -18,9 +18,12 @@ from carelake.llm.simhash import near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a text or whose text is unlike every language of the labelled ones."""
+    """Drop documents without a text, with one unlike every language, or where all evidence leaves the language open.
+
+    The evidence is the text, the declared language and the languages of the source's other documents.
+    """
     found = identify(docs, fit_text_model(docs), F.col("text"), F.col("lang"), F.col("source"))
-    return found.where(F.col("language") != UNKNOWN).select(*docs.columns)
+    return found.where((F.col("language") != UNKNOWN) & (F.col("language_probability") >= 0.5)).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +34,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 200 bytes and more, or of over 50 words, that occur more than once; whole characters stay whole."""
+    """Cut strings of 200 bytes and more, or of over 50 words, that occur more than once; whole characters stay whole.
+
+    No copy of such a string stays. A document left empty is kept, as an end token alone once packed.
+    """
     left = remove_repeats(docs, length=200, whole_characters=True, words=51)
     text = F.col("kept").cast("string")
     return left.select("row.*", text.alias("text"), F.char_length(text).cast("long").alias("__chars")).withColumn(
