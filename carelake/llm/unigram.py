@@ -2,14 +2,19 @@
 
 The pieces of a vocabulary file lie in a double-array trie over their UTF-8
 bytes. A word's best split is found by Viterbi search over the pieces' log
-scores; characters without a piece become one byte piece per UTF-8 byte. A mark
-stands for each space, and one more is put before the text.
+probabilities; characters without a piece become one byte piece per UTF-8 byte.
+A mark stands for each space, and one more is put before the text.
+
+A vocabulary made by merging stores the order of its merges where probabilities
+belong. They are therefore estimated from how often each piece occurs in all the
+texts at hand, split by the merges.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,16 +70,23 @@ class DoubleArray:
                 queue.append((base + byte, at, to, depth + 1))
 
 
+def words_of(text: str) -> list[str]:
+    """Words of a normalised text without the mark before each; further marks stay with the word they precede."""
+    if SPACE * 2 in text:
+        return [word[1:] for word in _WORDS.findall(text)]
+    return text.split(SPACE)[1:]
+
+
 class Unigram:
-    """Encodes and decodes with the pieces and scores of one vocabulary file."""
+    """Encodes and decodes with the pieces of one vocabulary file, scored by their counts."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, counts: np.ndarray):
         from sentencepiece import SentencePieceProcessor
 
         self.model = model = SentencePieceProcessor(model_file=path)
         size = model.vocab_size()
         self.pieces = [model.id_to_piece(i) for i in range(size)]
-        self.scores = [model.get_score(i) for i in range(size)]
+        self.scores = np.log((counts + 0.5) / (counts.sum() + 0.5 * size)).tolist()
         plain = [i for i in range(size)
                  if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         if any(SPACE in self.pieces[i].lstrip(SPACE) for i in plain):
@@ -152,9 +164,34 @@ class Unigram:
         return [bytes([self.byte_of[i]]) if i in self.byte_of else p.encode() for i, p in enumerate(self.pieces)]
 
 
-@functools.lru_cache(maxsize=2)
-def _unigram(name: str, folder: str | None) -> Unigram:
-    return Unigram(tokenizer_file(name, folder))
+@functools.lru_cache(maxsize=1)
+def _unigram(path: str, counts: bytes) -> Unigram:
+    return Unigram(path, np.frombuffer(counts, np.int64))
+
+
+def piece_counts(texts: DataFrame, text: str = "text", model: str = "piece_bpe_32k.model", folder: str | None = None) -> np.ndarray:
+    """How often every piece occurs in all texts when the vocabulary's merges split them; one count per id."""
+    from sentencepiece import SentencePieceProcessor
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = SentencePieceProcessor(model_file=tokenizer_file(model, folder))
+        mark, totals = [library.piece_to_id(SPACE)], np.zeros(library.vocab_size(), np.int64)
+        for whole in batches:
+            for batch in slices(whole, "text", 8_000_000):
+                words = Counter()
+                for line in library.normalize(texts_of(batch.column("text"))):
+                    words.update(words_of(line))
+                ids = [found or mark for found in library.encode(list(words), num_threads=1)] if words else []
+                times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(x) for x in ids])
+                np.add.at(totals, np.fromiter((i for x in ids for i in x), np.int64, len(times)), times)
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["piece", "n"])
+
+    found = texts.select(F.col(text).alias("text")).mapInArrow(run, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    counts = np.zeros(SentencePieceProcessor(model_file=tokenizer_file(model, folder)).vocab_size(), np.int64)
+    for piece, n in found.collect():  # at most one row per piece of the vocabulary
+        counts[piece] = n
+    return counts
 
 
 def encode_pieces(texts: DataFrame, key: str = "doc_id", text: str = "text", model: str = "piece_bpe_32k.model",
@@ -163,12 +200,14 @@ def encode_pieces(texts: DataFrame, key: str = "doc_id", text: str = "text", mod
 
     A null text counts as empty and has no ids. The decoded text equals the
     original, but for the vocabulary's own space mark, which comes back as a
-    space. Keys may be null or repeated; other columns are ignored.
+    space. Keys may be null or repeated; other columns are ignored. The texts are
+    read twice, first to count pieces.
     """
+    counts = piece_counts(texts, text, model, folder).tobytes()
     rows = texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _unigram(model, folder)
+        codec = _unigram(tokenizer_file(model, folder), counts)
         for whole in batches:
             for batch in slices(whole, "text", 8_000_000):
                 ids = codec.encode(texts_of(batch.column("text")))

@@ -9,13 +9,16 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import carelake.llm.byte_tokens as byte_tokens_module
 from carelake.llm.byte_tokens import byte_tokens
 from carelake.llm.merge_counts import count_tokens
 from carelake.llm.packing import Limits, Packer, pack
 from carelake.llm.token_files import Codebook, code_lengths, decode, read_token_files, write_token_files
-from carelake.llm.unigram import Unigram, encode_pieces
+from carelake.llm.unigram import Unigram, encode_pieces, piece_counts
+
+PIECES = os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model"
 
 # made up for the tests: odd spacing, marks of the vocabulary, control characters, several scripts
 TEXTS = [None, "", " ", "a  b", "\n x\ty ", "The river, the bridge... and 42 boats!", "<s> <|endoftext|> x", "▁a ▁▁ b",
@@ -29,14 +32,14 @@ def rows(spark):
 
 
 def test_counts_equal_the_library(spark, rows):
-    model = Unigram(os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model").model
+    model = SentencePieceProcessor(model_file=PIECES)
     got = sorted((r.n_bytes, r.n_tokens) for r in count_tokens(rows).collect())
     assert got == sorted((len((t or "").encode()), len(model.encode(t or ""))) for t in TEXTS)
     assert count_tokens(rows.limit(0)).count() == 0
 
 
-def test_split_has_the_highest_score(spark, rows):
-    codec = Unigram(os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model")
+def test_split_has_the_highest_score(spark, rows, tiny):
+    codec = Unigram(PIECES, piece_counts(spark.read.parquet(f"{tiny}/documents.parquet")))
     scores = {codec.pieces[i]: codec.scores[i] for i in range(259, len(codec.pieces))}
 
     @functools.cache
@@ -47,13 +50,24 @@ def test_split_has_the_highest_score(spark, rows):
 
     for word in ["▁the", "▁river,", "▁bridge...", "▁unbelievably", "▁中文字", "▁▁▁▁", "▁don't", "Größe"]:
         ids = codec.split(word)
-        assert sum(codec.scores[i] for i in ids) == best(word)
+        assert sum(codec.scores[i] for i in ids) == pytest.approx(best(word), abs=1e-9)
+    assert [codec.pieces[i] for i in codec.split("▁the")] == ["▁the"]
     assert [codec.pieces[i] for i in codec.split("\x00🦜")] == ["<0x00>", "<0xF0>", "<0x9F>", "<0xA6>", "<0x9C>"]
     for r in encode_pieces(rows.drop("ids")).where("doc_id IS NOT NULL").collect():
         assert r.decoded == (TEXTS[r.doc_id] or "").replace("▁", " ")
     assert encode_pieces(rows.limit(0)).count() == 0
 
 
+def test_counts_and_splits_are_close_to_the_library_s(spark, rows, tiny):
+    model = SentencePieceProcessor(model_file=PIECES)
+    expected = np.bincount([i for t in TEXTS for i in model.encode(t or "")], minlength=model.vocab_size())
+    assert piece_counts(rows).tolist() == expected.tolist()
+    documents = spark.read.parquet(f"{tiny}/documents.parquet")
+    library = {r.doc_id: len(model.encode(r.text or "")) for r in documents.collect()}
+    ours = {r.doc_id: r.n_pieces for r in encode_pieces(documents).collect()}
+    assert ours.keys() == library.keys() and sum(library.values()) * 0.9 < sum(ours.values()) <= sum(library.values()) * 1.02
+
+
 def test_codes_round_trip_and_keep_the_limit():
     generator = np.random.default_rng(7)
     for size in (1, 2, 3, 5000):
