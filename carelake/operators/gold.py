@@ -44,8 +44,8 @@ def union_claim_types(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def line_key_groups(lines: DataFrame) -> DataFrame:
-    """One row per ``(CLAIM_KEY, LINE_NUMBER)`` with counts, field ranges and single-line values."""
+def line_key_groups(lines: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``(CLAIM_KEY, LINE_NUMBER)`` with counts, field ranges and single-line values (``more``: of these columns, too)."""
     ranges = []
     for f in HEADER_FIELDS:
         ranges += [F.min(f).alias(f"min_{f}"), F.max(f).alias(f"max_{f}")]
@@ -55,7 +55,7 @@ def line_key_groups(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.size("_errors") == 0).alias("valid_lines"),
         *ranges,
-        *[F.min(c).alias(c) for c in LINE_VALUES],
+        *[F.min(c).alias(c) for c in (*LINE_VALUES, *more)],
     )
 
 
@@ -166,9 +166,10 @@ def gate_passing_lines(lines: DataFrame) -> DataFrame:
     return lines.join(passing_line_keys(lines), ["CLAIM_KEY", "LINE_NUMBER"], "left_semi")
 
 
-def passing_line_values(lines: DataFrame) -> DataFrame:
-    """Claim type, provider, codes and line amounts of gate-passing lines."""
-    keys = line_key_groups(lines).filter(_passes()).select("CLAIM_KEY", "LINE_NUMBER", "CLAIM_TYPE", *LINE_VALUES)
+def passing_line_values(lines: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Claim-level fields, provider, codes and amounts of gate-passing lines, and the columns ``more``."""
+    fields = [F.col(f"min_{f}").alias(f) for f in HEADER_FIELDS]
+    keys = line_key_groups(lines, more).filter(_passes()).select("CLAIM_KEY", "LINE_NUMBER", "CLAIM_TYPE", *fields, *LINE_VALUES, *more)
     return keys.join(conflict_screen(lines).filter("header_conflict").select("CLAIM_KEY"), "CLAIM_KEY", "left_anti")
 
 

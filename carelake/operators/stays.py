@@ -27,3 +27,17 @@ def hospital_stays(headers: DataFrame, within: int = 30) -> DataFrame:
     days_to_next = F.datediff("next_admission_date", "discharge_date")
     return (stays.withColumn("next_admission_date", following).withColumn("days_to_next", days_to_next)
             .withColumn("readmitted", F.coalesce(F.col("days_to_next") <= within, F.lit(False))).drop("stay"))
+
+
+def claims_during_stays(headers: DataFrame, stays: DataFrame) -> DataFrame:
+    """Claims that lie wholly between a stay's first and last day, with the stay; the days themselves don't count.
+
+    Stays are listed under every month that they touch and meet only the claims
+    that start in it, so a member with very many claims and stays is spread out.
+    """
+    months = F.sequence(F.trunc("admission_date", "MM"), F.trunc("discharge_date", "MM"), F.expr("INTERVAL 1 MONTH"))
+    listed = stays.where(F.datediff("discharge_date", "admission_date") > 1).select(
+        "BENE_ID", "admission_date", "discharge_date", F.explode(months).alias("month"))
+    return (headers.withColumn("month", F.trunc("CLAIM_FROM_DATE", "MM")).join(listed, ["BENE_ID", "month"])
+            .where("CLAIM_FROM_DATE > admission_date AND CLAIM_THRU_DATE < discharge_date")
+            .select("CLAIM_KEY", "BENE_ID", "CLAIM_FROM_DATE", "CLAIM_THRU_DATE", "CLAIM_PAYMENT_AMOUNT", "admission_date", "discharge_date"))

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.operators import charges, differences, exposure, forecasts, gold, stays
-from carelake.operators.cleaning import silver_view
+from carelake.functions.columns import strict_date_sql
+from carelake.operators import backlog, charges, differences, exposure, forecasts, gold, repeated_services, reserves, stays
+from carelake.operators.cleaning import SILVER_COLUMNS, silver_view
 from carelake.operators.operations import beneficiary_history
 from carelake.plans.lakehouse import CLAIM_HEADERS_SQL, GATE_PASSING_HEADERS_SQL, all_silver, measures_by_slice, silver_of
+from carelake.plans.adjudication_jobs import operations_frame
 from carelake.plans.operations_jobs import first_seen_frame
 from carelake.session import new_run_dir
 from carelake.sources.lake import roundtrip
-from carelake.sources.raw import read_table
+from carelake.sources.raw import CLAIM_TYPES, read_table
 
 FIRST_FORECAST_MONTH = "2022-07"
+VALUATION_MONTH = "2021-12"
 
 # Stays: an admission is a start that no earlier-starting claim of the member covers.
 HOSPITAL_STAYS_SQL = "WITH fact AS (" + CLAIM_HEADERS_SQL + """), c AS (
@@ -29,6 +33,22 @@ SELECT b AS BENE_ID, a AS admission_date, d AS discharge_date, n AS claims, CAST
 FROM followed
 """
 
+# Outpatient claims between admission and discharge.
+OUTPATIENT_DURING_STAY_SQL = "WITH stay AS (" + HOSPITAL_STAYS_SQL + "), fact AS (" + CLAIM_HEADERS_SQL + """)
+SELECT CLAIM_KEY, BENE_ID, CLAIM_FROM_DATE, CLAIM_THRU_DATE, CLAIM_PAYMENT_AMOUNT, admission_date, discharge_date
+FROM fact JOIN stay USING (BENE_ID)
+WHERE CLAIM_TYPE = 'OUTPATIENT' AND CLAIM_FROM_DATE > admission_date AND CLAIM_THRU_DATE < discharge_date
+"""
+
+# Procedures of a member and day that several claims bill.
+DOUBLE_BILLED_SERVICES_SQL = GATE_PASSING_HEADERS_SQL + """
+, per_claim AS (SELECT claim_type AS t, BENE_ID AS b, from_date AS d, procedure_code AS p, claim_key AS k, sum(coalesce(line_charge, 0)) AS c
+                FROM passing WHERE procedure_code IS NOT NULL GROUP BY ALL)
+SELECT t AS CLAIM_TYPE, b AS BENE_ID, d AS CLAIM_FROM_DATE, p AS PROCEDURE_CODE, count(*) AS claims, list_sort(list(k)) AS claim_keys,
+       CAST(sum(c) AS DECIMAL(38, 2)) AS charged, CAST(sum(c) - max(c) AS DECIMAL(38, 2)) AS excess_charge
+FROM per_claim GROUP BY t, b, d, p HAVING count(*) > 1
+"""
+
 # Charges of every provider against the median charge for the same procedures.
 PROVIDER_CHARGE_INDEX_SQL = GATE_PASSING_HEADERS_SQL + """
 , billed AS (SELECT claim_type, provider_key, procedure_code, line_charge AS x FROM passing
@@ -89,6 +109,36 @@ def hospital_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.hospital_stays(_inpatient_headers(spark, data_dir, "inpatient_lines"))
 
 
+def outpatient_during_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outpatient claims for services while the member lay in hospital."""
+    outpatient = gold.claim_headers(silver_view(silver_of(spark, data_dir, "outpatient")))
+    return stays.claims_during_stays(outpatient, hospital_readmissions(spark, data_dir))
+
+
+def double_billed_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services that more than one claim bills."""
+    return repeated_services.double_billed_services(gold.passing_line_values(all_silver(spark, data_dir)))
+
+
+def processed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, service start, payment and latest processing day of every claim."""
+    processed = strict_date_sql("`NCH_WKLY_PROC_DT`") + " AS PROCESSED_DATE"
+    lines = gold.union_claim_types([silver_of(spark, data_dir, t).selectExpr(*SILVER_COLUMNS, processed) for t in CLAIM_TYPES])
+    return gold.passing_line_values(lines, ("PROCESSED_DATE",)).groupBy("CLAIM_KEY", "CLAIM_TYPE").agg(
+        F.min("CLAIM_FROM_DATE").alias("CLAIM_FROM_DATE"), F.max("CLAIM_PAYMENT_AMOUNT").alias("CLAIM_PAYMENT_AMOUNT"),
+        F.max("PROCESSED_DATE").alias("PROCESSED_DATE"))
+
+
+def claims_reserve(spark: SparkSession, data_dir: str, valuation: str = VALUATION_MONTH) -> DataFrame:
+    """What every service month's claims will finally cost, as estimated at the end of a month."""
+    return reserves.claims_reserve(processed_claims(spark, data_dir), valuation)
+
+
+def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undecided and overdue claims at the end of every day."""
+    return backlog.daily_backlog(operations_frame(spark, data_dir))
+
+
 def provider_charge_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How expensively every provider bills, compared with the usual charge for the same procedures."""
     return charges.provider_charge_index(gold.passing_line_values(all_silver(spark, data_dir)))

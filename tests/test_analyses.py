@@ -15,7 +15,8 @@ from carelake.operators.stays import hospital_stays
 from carelake.plans import analyses
 from tests.test_oracles import TABLES, duck
 
-JOBS = {"hospital_readmissions": analyses.HOSPITAL_STAYS_SQL, "provider_charge_index": analyses.PROVIDER_CHARGE_INDEX_SQL,
+JOBS = {"outpatient_during_stay": analyses.OUTPATIENT_DURING_STAY_SQL, "double_billed_services": analyses.DOUBLE_BILLED_SERVICES_SQL,
+        "hospital_readmissions": analyses.HOSPITAL_STAYS_SQL, "provider_charge_index": analyses.PROVIDER_CHARGE_INDEX_SQL,
         "member_month_cost": analyses.MEMBER_MONTH_COST_SQL, "payment_restatement": analyses.PAYMENT_RESTATEMENT_SQL}
 
 
