@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.common import slices, table, texts_of, tokenizer_file
+from carelake.llm.common import end_to_end, slices, table, texts_of, tokenizer_file
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-KNOWN_WORDS = 600_000
-LONGEST_WORD = 40
+SHORT_WORD = 40  # characters; longer words are split one by one
+TOGETHER = 20_000  # short words split at a time
+SLICE = 4_000_000  # bytes of text handled at a time
 TRIES = 64  # places tried for a state with one child; fewer for more children
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -91,12 +92,14 @@ class Unigram:
                  if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         if any(SPACE in self.pieces[i].lstrip(SPACE) for i in plain):
             raise ValueError("the vocabulary has pieces that reach over a space; words can't be split by themselves")
+        if model.normalize("a") != SPACE + "a":
+            raise ValueError("the vocabulary puts no mark before a text")
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_of = {i: b for b, i in enumerate(self.byte_ids) if model.is_byte(i)}
         self.unknown = min(self.scores[i] for i in plain) - UNKNOWN_PENALTY
         self.trie = DoubleArray({self.pieces[i].encode(): i for i in plain})
         self.longest = max(len(self.pieces[i].encode()) for i in plain)
-        self.known: dict[str, bytes] = {}
+        self.columns = [np.array(c) for c in (self.trie.base, self.trie.check, self.trie.value, self.scores, self.byte_ids)]
 
     def split(self, word: str) -> list[int]:
         """Ids of the best split of a word; of equal ones, the one whose last pieces begin first."""
@@ -134,25 +137,69 @@ class Unigram:
             end = start
         return ids[::-1]
 
-    def _split(self, word: str) -> bytes:
-        return np.array(self.split(word), "<u4").tobytes()
+    def split_together(self, words: list[str]) -> list[bytes]:
+        """Ids of the best splits of many short words, each step of the search taken in all of them at once."""
+        base, check, value, scores, byte_ids = self.columns
+        data, limits = end_to_end(pa.array(words, pa.string()))
+        best = np.full(len(data), -np.inf)  # score of the best split up to and with this byte, start and id of its last piece
+        begin, last = np.zeros(len(data), np.int64), np.full(len(data), -1)
+
+        def improve(end: np.ndarray, start: np.ndarray, piece: np.ndarray | int, score: np.ndarray) -> None:
+            better = score > best[end]
+            at = end[better]
+            best[at], begin[at], last[at] = score[better], start[better], piece[better] if isinstance(piece, np.ndarray) else piece
+
+        for offset in range(int(np.diff(limits).max(initial=0))):
+            inside = limits[:-1] + offset < limits[1:]
+            start, stop = limits[:-1][inside] + offset, limits[1:][inside]
+            lead = data[start]
+            whole = (lead & 0xC0) != 0x80  # pieces begin with whole characters
+            start, stop, lead = start[whole], stop[whole], lead[whole]
+            so_far = best[start - 1] if offset else np.zeros(len(start))
+            char_size = 1 + (lead >= 0xC0).astype(np.int64) + (lead >= 0xE0) + (lead >= 0xF0)
+            known_char = np.zeros(len(start), bool)
+            going, state = np.arange(len(start)), np.zeros(len(start), np.int64)
+            for depth in range(self.longest):
+                more = start[going] + depth < stop[going]
+                going, state = going[more], state[more]
+                child = base[state] + data[start[going] + depth]
+                more = check[child] == state
+                going, state = going[more], child[more]
+                if not len(going):
+                    break
+                ends = value[state] >= 0
+                those, piece = going[ends], value[state[ends]]
+                improve(start[those] + depth, start[those], piece, so_far[those] + scores[piece])
+                known_char[those[char_size[those] == depth + 1]] = True
+            rest = ~known_char
+            improve((start + char_size - 1)[rest], start[rest], -1, so_far[rest] + self.unknown)
+        ids = np.full(len(data), -1)  # of the piece that begins at a byte
+        filled = limits[1:] > limits[:-1]
+        first, end = limits[:-1][filled], limits[1:][filled] - 1
+        while len(end):
+            start, piece = begin[end], last[end]
+            ids[start] = piece
+            for k in range(4):
+                single = (start + k)[(piece < 0) & (start + k <= end)]
+                ids[single] = byte_ids[data[single]]
+            more = start > first
+            first, end = first[more], start[more] - 1
+        used = ids >= 0
+        raw, cuts = ids[used].astype("<u4").tobytes(), (4 * np.append(0, np.cumsum(used))[limits]).tolist()
+        return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of every text."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known, out = self.known, []
-        for text in self.model.normalize(texts) if texts else []:
-            if SPACE * 2 in text or text[:1] != SPACE:
-                out.append(b"".join(map(self._split, _WORDS.findall(text))))
-                continue
-            words = text[1:].split(SPACE)  # known words are kept without the mark before them
-            once = {}
-            for word in set(words).difference(known):
-                (known if len(word) <= LONGEST_WORD else once)[word] = self._split(SPACE + word)
-            out.append(b"".join([once[w] if w in once else known[w] for w in words] if once
-                                else map(known.__getitem__, words)))
-        return out
+        """Little-endian unsigned 32-bit ids of every text; each different word is split once."""
+        lines = [words_of(text) for text in self.model.normalize(texts)] if texts else []
+        different = set().union(*lines)
+        short = sorted((word for word in different if len(word) < SHORT_WORD), key=len)
+        ids = {}
+        for at in range(0, len(short), TOGETHER):
+            block = short[at:at + TOGETHER]
+            ids.update(zip(block, self.split_together([SPACE + word for word in block])))
+        for word in different.difference(short):
+            ids[word] = np.array(self.split(SPACE + word), "<u4").tobytes()
+        return [b"".join(map(ids.__getitem__, line)) for line in lines]
 
     def decode(self, ids: bytes) -> str:
         """Text of some ids; byte pieces are joined to characters, invalid bytes become U+FFFD."""
@@ -177,7 +224,7 @@ def piece_counts(texts: DataFrame, text: str = "text", model: str = "piece_bpe_3
         library = SentencePieceProcessor(model_file=tokenizer_file(model, folder))
         mark, totals = [library.piece_to_id(SPACE)], np.zeros(library.vocab_size(), np.int64)
         for whole in batches:
-            for batch in slices(whole, "text", 8_000_000):
+            for batch in slices(whole, "text", SLICE):
                 words = Counter()
                 for line in library.normalize(texts_of(batch.column("text"))):
                     words.update(words_of(line))
@@ -209,7 +256,7 @@ def encode_pieces(texts: DataFrame, key: str = "doc_id", text: str = "text", mod
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _unigram(tokenizer_file(model, folder), counts)
         for whole in batches:
-            for batch in slices(whole, "text", 8_000_000):
+            for batch in slices(whole, "text", SLICE):
                 ids = codec.encode(texts_of(batch.column("text")))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),

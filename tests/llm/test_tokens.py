@@ -53,6 +53,8 @@ def test_split_has_the_highest_score(spark, rows, tiny):
         assert sum(codec.scores[i] for i in ids) == pytest.approx(best(word), abs=1e-9)
     assert [codec.pieces[i] for i in codec.split("▁the")] == ["▁the"]
     assert [codec.pieces[i] for i in codec.split("\x00🦜")] == ["<0x00>", "<0xF0>", "<0x9F>", "<0xA6>", "<0x9C>"]
+    words = ["", "▁", "\x00🦜", "é", "▁中文字x🦜é", *{"▁" + w for r in spark.read.parquet(f"{tiny}/documents.parquet").limit(50).collect() for w in (r.text or "").split()}]
+    assert codec.split_together(words) == [np.array(codec.split(w), "<u4").tobytes() for w in words]
     for r in encode_pieces(rows.drop("ids")).where("doc_id IS NOT NULL").collect():
         assert r.decoded == (TEXTS[r.doc_id] or "").replace("▁", " ")
     assert encode_pieces(rows.limit(0)).count() == 0
