@@ -8,7 +8,7 @@ from carelake.plans import refresh as rf
 from carelake.plans.lakehouse import clean_lines
 from carelake.sources.digests import file_digests
 from carelake.sources.lake import path_exists
-from carelake.sources.raw import HeaderContractError, conform_header, read_delivery
+from carelake.sources.raw import HeaderContractError, conform_header, needs_whole_files, read_delivery
 from tests.helpers import CARRIER_COLUMNS, INSTITUTIONAL_COLUMNS, carrier_line, frame, institutional_line
 
 ODD_VALUES = ['a|b', 'say "x"', '"', '""', '\\', 'back\\"slash', "tab\tend\t", "two\nlines", "win\r\nbreak", "\r", "007", " lead", "ÅΩ𝄞 ",
@@ -91,3 +91,21 @@ def test_digests_are_those_of_the_bytes(spark, scratch):
     with open(glob.glob(f"{scratch}/one/*.parquet")[0], "rb") as file:
         expected[f"{scratch}/one"] = hashlib.sha256(file.read()).hexdigest()
     assert file_digests(spark, list(expected)) == expected
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_large_file_is_read_in_parts(spark, scratch, end):
+    """Only where every line is a row of its own; the lines are made up."""
+    rows = [carrier_line(CLM_ID=f"K-{k}", HCPCS_CD=v) for k, v in enumerate(
+        [v for v in ODD_VALUES if not set(v) & set("\r\n")] * 300)]
+    path = put(f"{scratch}/lines.csv", text_of(rows, CARRIER_COLUMNS, end), mark=True)
+    assert not needs_whole_files(spark, path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        found = conform_header(read_delivery(spark, path, "csv", whole_files=False), "carrier")
+        assert found.rdd.getNumPartitions() > 5
+        assert {r.CLM_ID: r.HCPCS_CD for r in found.collect()} == {r["CLM_ID"]: r["HCPCS_CD"] for r in rows}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for k, odd in enumerate(('"two\nlines"|x', "  ", "\t\r")):
+        assert needs_whole_files(spark, put(f"{scratch}/odd-{k}.csv", f"a|b\n1|2\n{odd}\n"))
