@@ -1,7 +1,7 @@
 from decimal import Decimal
 
 from carelake.operators import gold
-from carelake.operators.cleaning import clean_claim_lines, silver_view
+from carelake.operators.cleaning import clean_claim_lines, derive_line_fields, normalize_strings, silver_view
 from tests.helpers import CARRIER_COLUMNS, INSTITUTIONAL_COLUMNS, carrier_line, frame, institutional_line
 
 
@@ -60,3 +60,16 @@ def test_gold_reconciles_on_real_tables(spark, tiny):
     assert verdict.passed
     fact = tables["fact_claim"]
     assert fact.count() == fact.select("CLAIM_KEY").distinct().count()
+
+
+def test_exact_copies_change_no_header(spark):
+    """Copies of a line are one line, also before they are removed; another line with its key is a conflict."""
+    rows = [carrier_line(), carrier_line(), carrier_line(LINE_NUM="2", ORG_NPI_NUM="0099"),
+            carrier_line(CLM_ID="c2"), carrier_line(CLM_ID="c2"), carrier_line(CLM_ID="c2", LINE_NCH_PMT_AMT="51")]
+    copies = silver_view(derive_line_fields(normalize_strings(frame(spark, rows, CARRIER_COLUMNS)), "carrier"))
+    assert copies.count() == 6
+    found = gold.claim_headers(copies).collect()
+    assert found == gold.claim_headers(silver(spark, rows)).collect()
+    assert [(r.CLAIM_KEY, r.LINE_COUNT, r.UNIQUE_PROVIDER_COUNT, r.LINE_SUBMITTED_CHARGE_AMOUNT) for r in found] == [
+        ("CARRIER-K-700", 2, 2, Decimal("44.50"))]
+    assert {r.PROVIDER_ID for r in gold.dim_provider(copies).collect()} == {"0900000417", "0099"}
