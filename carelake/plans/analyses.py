@@ -9,7 +9,7 @@ from carelake.functions.columns import strict_date_sql
 from carelake.operators import backlog, charges, differences, exposure, forecasts, gold, repeated_services, reserves, stays
 from carelake.operators.cleaning import SILVER_COLUMNS, silver_view
 from carelake.operators.operations import beneficiary_history
-from carelake.plans.lakehouse import CLAIM_HEADERS_SQL, GATE_PASSING_HEADERS_SQL, all_silver, measures_by_slice, silver_of
+from carelake.plans.lakehouse import CLAIM_HEADERS_SQL, GATE_PASSING_HEADERS_SQL, all_lines, all_silver, measures_by_slice, silver_of
 from carelake.plans.adjudication_jobs import operations_frame
 from carelake.plans.operations_jobs import first_seen_frame
 from carelake.session import new_run_dir
@@ -97,7 +97,7 @@ FROM both_sides GROUP BY m
 
 
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.claim_headers(all_silver(spark, data_dir))
+    return gold.claim_headers(all_lines(spark, data_dir))
 
 
 def _inpatient_headers(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -166,7 +166,7 @@ def reconcile_header_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_measures_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim measures per provider id type and per provider."""
-    lines = all_silver(spark, data_dir)
+    lines = all_lines(spark, data_dir)
     headers = roundtrip(spark, gold.claim_headers(lines), f"{new_run_dir(spark, 'fact')}/fact_claim")
     providers = roundtrip(spark, gold.dim_provider(lines), f"{new_run_dir(spark, 'providers')}/dim_provider")
     return gold.union_claim_types([
