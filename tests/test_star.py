@@ -70,3 +70,19 @@ def test_dense_surrogates_are_dense_and_unique(spark):
     out = star.dense_surrogates(keys, "k", "sk", 100).collect()
     assert sorted(r.sk for r in out) == list(range(101, 2101))
     assert [r.k for r in sorted(out, key=lambda r: r.sk)] == sorted(r.k for r in out)
+
+
+def test_fact_shuffles_staging_once_for_member_and_policy(spark):
+    staging = ops_rows(spark, ["A", "B", "C", "D"])
+    members = spark.createDataFrame([("M0", 1), ("M1", 2), ("M2", 3)], "BeneID string, BeneficiaryKey long")
+    policies = spark.createDataFrame([("POL-M0", 7), ("POL-M1", 8), ("POL-M2", 9)], "PolicyID string, PolicyKey long")
+    dims = {"Beneficiary": members, "Policy": policies, "Date": star.date_dimension(staging, None),
+            "Plan": spark.createDataFrame([("PLAN_BASIC", 1)], "PlanID string, PlanKey int"),
+            "Provider": spark.createDataFrame([("P1", 1), ("UNKNOWN_PROVIDER", 2)], "ProviderID string, ProviderKey long"),
+            "ClaimStatus": spark.createDataFrame([("APPROVED", 1), ("PENDING", 2)], "ClaimStatus string, ClaimStatusKey int"),
+            "DenialReason": spark.createDataFrame([], "DenialReason string, DenialReasonKey int")}
+    fact = star.fact_claim(staging, dims)
+    assert {r.ClaimKey: (r.BeneficiaryKey, r.PolicyKey) for r in fact.collect()} == {
+        "A": (1, 7), "B": (2, 8), "C": (3, 9), "D": (1, 7)}
+    joins = [line for line in fact._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert sum("BENE_ID" in line and "POLICY_ID" in line for line in joins) == 1
