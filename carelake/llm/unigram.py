@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -34,12 +35,15 @@ _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class DoubleArray:
-    """Trie in two arrays: the child of state s by byte b is base[s] + b, if check there names s."""
+    """Trie in two arrays: the child of state s by byte b is base[s] + b, if check there names s.
+
+    The arrays hold plain 32-bit numbers, as every worker keeps a trie of its own.
+    """
 
     def __init__(self, keys: dict[bytes, int]):
-        self.base, self.check, self.value = [0], [-1], [-1]
+        self.base, self.check, self.value = array("i", [0]), array("i", [-1]), array("i", [-1])
         names = sorted(keys)
-        free = 1
+        free = behind = 1  # the first gap, and the first place behind all states
         queue = [(0, 0, len(names), 0)]  # state, its keys from-to, depth
         while queue:
             state, low, high, depth = queue.pop()
@@ -60,11 +64,12 @@ class DoubleArray:
             # a few tries near the first gap, else behind all states, where there is always room
             first = max(1, free - groups[0][0])
             base = next((s for s in range(first, first + TRIES // len(groups) ** 2 + 1) if all(
-                s + b >= len(self.check) or self.check[s + b] < 0 for b, _, _ in groups)), len(self.check))
+                s + b >= len(self.check) or self.check[s + b] < 0 for b, _, _ in groups)), max(1, behind - groups[0][0]))
+            behind = max(behind, base + groups[-1][0] + 1)
             grow = base + 256 - len(self.check)
             if grow > 0:
                 for column, empty in ((self.base, 0), (self.check, -1), (self.value, -1)):
-                    column.extend([empty] * grow)
+                    column.extend(array("i", [empty]) * grow)
             self.base[state] = base
             for byte, at, to in groups:
                 self.check[base + byte] = state
@@ -99,7 +104,8 @@ class Unigram:
         self.unknown = min(self.scores[i] for i in plain) - UNKNOWN_PENALTY
         self.trie = DoubleArray({self.pieces[i].encode(): i for i in plain})
         self.longest = max(len(self.pieces[i].encode()) for i in plain)
-        self.columns = [np.array(c) for c in (self.trie.base, self.trie.check, self.trie.value, self.scores, self.byte_ids)]
+        self.columns = [np.frombuffer(c, np.int32) for c in (self.trie.base, self.trie.check, self.trie.value)] + [
+            np.array(self.scores), np.array(self.byte_ids)]
 
     def split(self, word: str) -> list[int]:
         """Ids of the best split of a word; of equal ones, the one whose last pieces begin first."""

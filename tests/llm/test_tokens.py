@@ -16,7 +16,7 @@ from carelake.llm.byte_tokens import byte_tokens
 from carelake.llm.merge_counts import count_tokens
 from carelake.llm.packing import Limits, Packer, pack
 from carelake.llm.token_files import Codebook, code_lengths, decode, read_token_files, write_token_files
-from carelake.llm.unigram import Unigram, encode_pieces, piece_counts
+from carelake.llm.unigram import DoubleArray, Unigram, encode_pieces, piece_counts
 
 PIECES = os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model"
 
@@ -60,6 +60,21 @@ def test_split_has_the_highest_score(spark, rows, tiny):
     assert encode_pieces(rows.limit(0)).count() == 0
 
 
+def test_trie_finds_all_keys_in_little_room():
+    """The keys are made up."""
+    chance = random.Random(2)
+    keys = {bytes(chance.choices(b"abcdefghijklmnopqrstuvwxyz", k=chance.randrange(1, 9))): k for k in range(5000)}
+    trie = DoubleArray(keys)
+    for key, number in keys.items():
+        state = 0
+        for byte in key:
+            child = trie.base[state] + byte
+            assert trie.check[child] == state
+            state = child
+        assert trie.value[state] == number
+    assert len(trie.base) < 4 * len({key[:k] for key in keys for k in range(len(key) + 1)}) + 256
+
+
 def test_counts_and_splits_are_close_to_the_library_s(spark, rows, tiny):
     model = SentencePieceProcessor(model_file=PIECES)
     expected = np.bincount([i for t in TEXTS for i in model.encode(t or "")], minlength=model.vocab_size())
