@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import functools
 import os
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from carelake.llm.common import end_to_end, tokenizer_file
 
@@ -48,10 +48,10 @@ _WHITE_CODES = _code(np.array([[*c.encode().ljust(3, b"\0")] for c in WHITE_CHAR
 
 def cuts(data: np.ndarray) -> np.ndarray:
     """Where the tokenizer is sure to begin a new token, whatever the texts."""
-    kinds = np.concatenate([KINDS[data], [WHITE, WHITE]])
+    kinds = np.append(KINDS[data], np.uint8([WHITE, WHITE]))
     lead = np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3)))
     if len(lead):
-        following = np.concatenate([data, [0, 0]])
+        following = np.append(data, np.uint8([0, 0]))
         found = lead[np.isin(_code(np.stack([following[lead], following[lead + 1], following[lead + 2]], -1)), _WHITE_CODES)]
         for k in range(3):
             kinds[found + k] = WHITE  # also the byte behind a character of two, which only saves a cut
@@ -73,9 +73,9 @@ class ByteTokens:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.zero = self.tokenizer.token_to_id(_UNIT_CHARS[0])
-        self.known: dict[bytes, int] = {}  # number of each kept piece
-        self.ids = np.zeros(0, np.uint32)  # ids of all kept pieces end to end,
-        self.limits = np.zeros(1, np.int64)  # where each ends,
+        self.known = pa.array([], pa.binary())  # the kept pieces, far smaller here than as Python objects,
+        self.ids = np.zeros(0, np.uint32)  # ids of all of them end to end,
+        self.limits = np.zeros(1, np.int64)  # where each one's end,
         self.uses = np.zeros(0, np.int64)  # and how often it came
 
     def _letters(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,16 +91,24 @@ class ByteTokens:
         ends = np.flatnonzero(ids == self.zero)
         return ids[ids != self.zero], np.diff(ends, prepend=-1) - 1
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        texts = [p.decode() for p in pieces]
-        plain = [t.removeprefix(" ").isalpha() for t in texts]
-        words, rest = ([k for k, is_plain in enumerate(plain) if is_plain == wanted] for wanted in (True, False))
-        ids, sizes = self._letters([texts[k] for k in words])
-        others = [x.ids for x in self.tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False)]
-        self.known.update(zip([pieces[k] for k in words + rest], range(len(self.uses), len(self.uses) + len(pieces))))
-        self.ids = np.concatenate([self.ids, ids, *(np.array(x, np.uint32) for x in others)])
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Add the ids of new pieces; returns the number of each."""
+        texts = [p.decode() for p in pieces.to_pylist()]
+        plain = np.fromiter((t.removeprefix(" ").isalpha() for t in texts), bool, len(texts))
+        words, rest = np.flatnonzero(plain), np.flatnonzero(~plain).tolist()
+        ids, sizes = self._letters([texts[k] for k in words.tolist()])
+        others = []
+        for at in range(0, len(rest), 1000):  # the library's results are far larger than the ids in them
+            found = self.tokenizer.encode_batch_fast([texts[k] for k in rest[at:at + 1000]], add_special_tokens=False)
+            others += [np.array(x.ids, np.uint32) for x in found]
+        order = np.concatenate([words, np.array(rest, np.int64)])
+        numbers = np.empty(len(texts), np.int64)
+        numbers[order] = len(self.uses) + np.arange(len(texts))
+        self.known = pa.concat_arrays([self.known, pieces.take(pa.array(order))])
+        self.ids = np.concatenate([self.ids, ids, *others])
         self.limits = np.concatenate([self.limits, self.limits[-1] + np.cumsum([*sizes, *map(len, others)], dtype=np.int64)])
-        self.uses = np.concatenate([self.uses, np.zeros(len(pieces), np.int64)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(texts), np.int64)])
+        return numbers
 
     def _gather(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of pieces in the given order, and where each piece ends."""
@@ -110,9 +118,8 @@ class ByteTokens:
 
     def _keep(self, numbers: np.ndarray) -> None:
         """Forget all pieces but the given ones."""
-        names = list(self.known)
         ids, ends = self._gather(numbers)
-        self.known = {names[k]: n for n, k in enumerate(numbers.tolist())}
+        self.known = self.known.take(pa.array(numbers))
         self.ids, self.limits, self.uses = ids, np.concatenate([[0], ends]), self.uses[numbers]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,23 +131,20 @@ class ByteTokens:
         begins[ends[:-1][ends[:-1] < len(data)]] = True
         at = np.append(np.flatnonzero(begins), len(data))
         pieces = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
-        names = pieces.dictionary.to_pylist()
+        names = pieces.dictionary
         if len(self.known) > KNOWN_PIECES:
             self._keep(np.sort(np.argsort(-self.uses, kind="stable")[:KNOWN_PIECES * 2 // 3]))
             self.uses //= 2
-        numbers = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
+        numbers = pc.index_in(names, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
         missing = np.flatnonzero(numbers < 0)
-        new = [names[k] for k in missing.tolist()]
-        self._learn([p for p in new if len(p) <= LONGEST_KNOWN])
-        before, long = len(self.uses), [p for p in new if len(p) > LONGEST_KNOWN]
-        self._learn(long)
+        long = pc.binary_length(names.take(pa.array(missing))).to_numpy() > LONGEST_KNOWN
+        for group in (missing[~long], missing[long]):
+            before = len(self.uses)
+            numbers[group] = self._learn(names.take(pa.array(group)))
         which = pieces.indices.to_numpy()
-        numbers[missing] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
         self.uses[numbers] += np.bincount(which, minlength=len(names))
         ids, upto = self._gather(numbers[which])
-        for piece in long:
-            del self.known[piece]
-        self.limits, self.uses = self.limits[:before + 1], self.uses[:before]
+        self.known, self.limits, self.uses = self.known[:before], self.limits[:before + 1], self.uses[:before]  # without the long ones
         self.ids = self.ids[:self.limits[-1]]
         return ids, np.concatenate([[0], upto])[np.searchsorted(at, ends)]
 

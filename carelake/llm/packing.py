@@ -21,6 +21,7 @@ from carelake.llm.byte_tokens import byte_tokens
 from carelake.llm.common import slices, small_batches, table
 
 POOL = 1024  # examples that compete for the room of a sequence
+SLICE = 1_000_000  # bytes of text encoded at a time; what that needs besides is many times as large
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,7 @@ def pack(examples: DataFrame, key: str = "doc_id", text: str = "text", prompt: s
 
         for whole in batches:
             key_type = whole.column("key").type
-            for batch in slices(whole, "text", 4_000_000):
+            for batch in slices(whole, "text", SLICE):
                 (asked, upto), (ids, ends) = (encoder.encode(batch.column(c)) for c in ("prompt", "text"))
                 for k, name in enumerate(batch.column("key").to_pylist()):
                     before = asked[upto[k]:upto[k + 1]].tobytes()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -162,6 +164,23 @@ def test_cut_texts_have_the_library_s_ids(monkeypatch):
             assert ids[start:end].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_known_pieces_take_little_memory():
+    """Every Python worker keeps its own; the words are made up."""
+    encoder = byte_tokens_module.ByteTokens(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    texts = [pa.array([" ".join(f"w{k}x" for k in range(at, at + 1000))]) for at in range(0, 30_000, 1000)]
+    encoder.encode(texts[0])
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for text in texts:
+            encoder.encode(text)
+        gc.collect()
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert len(encoder.known) >= 30_000 and held < 80 * 30_000
+
+
 def test_many_short_examples_take_no_longer_each(spark):
     """Examples compete in a pool of bounded size, however many a batch holds."""
     texts = spark.range(30_000).selectExpr("id AS doc_id", "concat('hm ', id) AS text").coalesce(1)
