@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from carelake.plans import adjudication_jobs, lakehouse
+from carelake.sources.raw import read_table
 
 
 def plan_text(df) -> str:
@@ -18,7 +19,6 @@ def test_no_python_evaluation_in_plans(spark, tiny):
 
 def test_first_k_samples_use_a_partial_group_limit(spark, tiny):
     from carelake.operators.profiling import profile_columns
-    from carelake.sources.raw import read_table
     df = profile_columns(read_table(spark, tiny, "inpatient_lines"), "inpatient")
     df.collect()
     assert "WindowGroupLimit" in plan_text(df)
@@ -29,3 +29,9 @@ def test_raw_scan_is_pruned_for_narrow_queries(spark, tiny):
     from carelake.plans.operations_jobs import history
     text = plan_text(enrolment_keys(history(spark, tiny)))
     assert "ZIP_CD" not in text and "BENE_BIRTH_DT" not in text
+
+
+def test_wide_tables_run_as_machine_code(spark, tiny):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    read_table(spark, tiny, "inpatient_lines")
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
