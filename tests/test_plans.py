@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from carelake.operators.operations import first_seen_headers
 from carelake.plans import adjudication_jobs, lakehouse
 from carelake.sources.raw import read_table
+from tests.helpers import CARRIER_COLUMNS, carrier_line, frame
 
 
 def plan_text(df) -> str:
@@ -35,3 +39,13 @@ def test_wide_tables_run_as_machine_code(spark, tiny):
     spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
     read_table(spark, tiny, "inpatient_lines")
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_headers_count_codes_without_multiplying_lines(spark):
+    rows = [carrier_line(LINE_NUM=str(i), ORG_NPI_NUM=provider, HCPCS_CD=code)
+            for i, (provider, code) in enumerate([("0900000417", "A1"), ("0900000417", "A2"), ("0900000418", "A3"), (None, "A3")])]
+    lines = frame(spark, rows, CARRIER_COLUMNS).withColumn("_position", F.monotonically_increasing_id())
+    headers = first_seen_headers(lines, "carrier")
+    assert "Expand" not in plan_text(headers)
+    row = headers.select("LINE_COUNT", "UNIQUE_PROVIDER_COUNT", "UNIQUE_PROCEDURE_COUNT").first()
+    assert tuple(row) == (4, 2, 3)
