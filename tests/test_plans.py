@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from carelake.operators import star
 from carelake.operators.operations import first_seen_headers
 from carelake.plans import adjudication_jobs, lakehouse
 from carelake.sources.raw import read_table
@@ -49,3 +50,14 @@ def test_headers_count_codes_without_multiplying_lines(spark):
     assert "Expand" not in plan_text(headers)
     row = headers.select("LINE_COUNT", "UNIQUE_PROVIDER_COUNT", "UNIQUE_PROCEDURE_COUNT").first()
     assert tuple(row) == (4, 2, 3)
+
+
+def test_what_needs_no_lookup_passes_the_fact_joins_as_one_column(spark):
+    def table(columns: str):
+        return spark.createDataFrame([], columns)
+    staging = table(", ".join(f"{c} {star.STAGING_TYPES.get(c, 'string')}" for c in star.OPERATIONS_COLUMNS))
+    dims = {"Policy": table("PolicyKey long, PolicyID string"), "ClaimStatus": table("ClaimStatusKey int, ClaimStatus string"),
+            "Date": table("DateKey int, FullDate date"),
+            **{name: table(f"{key} {kind}, {natural} string") for name, (_, key, natural, kind) in star.INSERT_DIMENSIONS.items()}}
+    plan = star.fact_claim(staging, dims)._jdf.queryExecution().analyzed().toString()
+    assert "struct(CLAIM_KEY" in plan
